@@ -7,6 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prodlens.operators import catalog as cat
+from prodlens.operators import dump as dp
+from prodlens.operators import graph as gr
+from prodlens.operators import integrity as integ
+from prodlens.operators import similarity as sim
 from prodlens.operators import categories as catg
 from prodlens.operators import reports as rep
 from prodlens.operators import reviews as rv
@@ -239,3 +243,80 @@ def review_sample_per_group(spark: SparkSession, tables_dir: str, fraction: floa
                             seed: int = 7) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rv.review_sample_per_group(t.reviews, cat.catalog_products(t.products), fraction, seed)
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return integ.check_primary_keys(t.products, t.reviews, t.similar_raw, t.category_paths)
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return integ.check_foreign_keys(t.products, t.reviews, t.similar_raw, t.category_paths)
+
+
+def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return integ.check_domains(t.products, t.reviews, t.similar_raw, t.category_paths)
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> dp.ParsedDump:
+    return dp.ParsedDump(Tables(spark, tables_dir).meta_lines)
+
+
+def dump_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _parsed(spark, tables_dir).dump_records()
+
+
+def malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _parsed(spark, tables_dir).malformed_records()
+
+
+def extract_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _parsed(spark, tables_dir).products()
+
+
+def extract_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _parsed(spark, tables_dir).similar()
+
+
+def extract_category_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _parsed(spark, tables_dir).category_paths()
+
+
+def review_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _parsed(spark, tables_dir).review_header()
+
+
+def declared_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _parsed(spark, tables_dir).declared_counters()
+
+
+def extract_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _parsed(spark, tables_dir).reviews()
+
+
+def reciprocal_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gr.reciprocal_similar_pairs(Tables(spark, tables_dir).similar_raw)
+
+
+def two_hop_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gr.two_hop_similar(resolve_similar(spark, tables_dir))
+
+
+def similar_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return gr.similar_components(cat.resolve_similar(t.similar_raw, t.products), t.products)
+
+
+def similar_hop_distance(spark: SparkSession, tables_dir: str, asin: str = rep.DEFAULT_ASIN) -> DataFrame:
+    return gr.similar_hop_distance(resolve_similar(spark, tables_dir), asin)
+
+
+def similar_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return gr.similar_pagerank(cat.resolve_similar(t.similar_raw, t.products), t.products)
+
+
+def title_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    return sim.title_near_duplicates(cat.catalog_products(Tables(spark, tables_dir).products), threshold)
