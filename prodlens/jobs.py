@@ -14,6 +14,14 @@ from prodlens.operators import similarity as sim
 from prodlens.operators import categories as catg
 from prodlens.operators import reports as rep
 from prodlens.operators import reviews as rv
+from prodlens import schemas
+from prodlens.plans import dashboard as dash
+from prodlens.plans import ingest as ingest_plan
+from prodlens.plans import merge
+from prodlens.plans import sql_views as sqlv
+from prodlens.plans import staging
+from prodlens.session import fresh_path
+from prodlens.sources import staging_csv
 from prodlens.sources.tables import Tables
 
 
@@ -320,3 +328,84 @@ def similar_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     return sim.title_near_duplicates(cat.catalog_products(Tables(spark, tables_dir).products), threshold)
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str, sort_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back."""
+    path = fresh_path(spark, name)
+    if sort_by:
+        # Range-partitioned and sorted: a lookup by key reads one file's row groups.
+        df = df.repartitionByRange(sort_by).sortWithinPartitions(sort_by)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def catalog_products_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension, written as the products table of a validated catalog."""
+    return _written(spark, catalog_products(spark, tables_dir), "products", sort_by="asin")
+
+
+def resolve_similar_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolved links, written as the similar_products table."""
+    return _written(spark, resolve_similar(spark, tables_dir), "similar_products")
+
+
+def clean_reviews_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reviews; orphan reviews are written to a quarantine table first."""
+    t = Tables(spark, tables_dir)
+    rv.orphan_reviews(t.reviews, t.products).write.mode("overwrite").parquet(
+        fresh_path(spark, "reviews_quarantine"))
+    return _written(spark, rv.clean_reviews(t.reviews, t.products), "clean_reviews")
+
+
+def top_reviews_all_products_written(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Best and worst reviews of every product, written range-partitioned by product."""
+    return _written(spark, top_reviews_all_products(spark, tables_dir, k), "product_pages", sort_by="product")
+
+
+def malformed_records_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faulty dump records, written to a quarantine table."""
+    return _written(spark, malformed_records(spark, tables_dir), "dump_quarantine")
+
+
+def nested_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested product rows, written as one data set and read back."""
+    return _written(spark, _parsed(spark, tables_dir).nested(), "nested_products")
+
+
+def catalog_ingest(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Parse the dump lines into a validated catalog written under the shared folder."""
+    return ingest_plan.ingest(spark, Tables(spark, tables_dir).meta_lines, fresh_path(spark, "catalog"), strict)
+
+
+def staging_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    rels = staging.staged_relations(t.products, t.reviews, t.similar_raw, t.category_paths)
+    return staging.export(spark, rels, fresh_path(spark, "staging_csv"))
+
+
+def staging_csv_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    rels = staging.staged_relations(t.products, t.reviews, t.similar_raw, t.category_paths)
+    csv_dir = fresh_path(spark, "staging_csv")
+    staging_csv.export_tables(rels, csv_dir)
+    return staging.import_tables(spark, rels, csv_dir, fresh_path(spark, "staging_load"))
+
+
+def catalog_merge_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    out = fresh_path(spark, "merged_catalog")
+    merge.merge_delivery(t.products, t.reviews, t.meta_lines, out)
+    return spark.read.schema(schemas.PRODUCTS).parquet(f"{out}/products")
+
+
+def catalog_dashboard(spark: SparkSession, tables_dir: str, asin: str = rep.DEFAULT_ASIN) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return dash.dashboard_sizes(dash.dashboard(t.products, t.reviews, t.similar_raw, t.category_paths, asin))
+
+
+def catalog_sql_views(spark: SparkSession, tables_dir: str, product_group: str = "Book",
+                      max_rank: int = 100_000) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    sqlv.register_catalog(spark, t.products, t.reviews, t.similar_raw, t.category_paths)
+    return sqlv.query(spark, sqlv.GROUP_OVERVIEW_SQL, product_group=product_group, max_rank=max_rank)
