@@ -22,7 +22,10 @@ from prodlens.plans import sql_views as sqlv
 from prodlens.plans import staging
 from prodlens.session import fresh_path
 from prodlens.sources import staging_csv
-from prodlens.sources.tables import Tables
+from prodlens.sources.tables import Tables, table_path
+from prodlens.streaming import core as st_core
+from prodlens.streaming import dump as st_dump
+from prodlens.streaming import reviews as st_reviews
 
 
 def catalog_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,3 +412,37 @@ def catalog_sql_views(spark: SparkSession, tables_dir: str, product_group: str =
     t = Tables(spark, tables_dir)
     sqlv.register_catalog(spark, t.products, t.reviews, t.similar_raw, t.category_paths)
     return sqlv.query(spark, sqlv.GROUP_OVERVIEW_SQL, product_group=product_group, max_rank=max_rank)
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_rating_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review counts per product kept current from a stream over the reviews files."""
+    src = st_core.file_stream(spark, table_path(tables_dir, "reviews"), schemas.REVIEWS, files_per_batch=1)
+    out, ckpt = _stream_dirs(spark, "stream_rating_count")
+    return st_reviews.stream_rating_count(src, out, ckpt)
+
+
+def stream_group_reviewers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top reviewers per group kept current from a review stream and the static catalog."""
+    src = st_core.file_stream(spark, table_path(tables_dir, "reviews"), schemas.REVIEWS, files_per_batch=1)
+    out, ckpt = _stream_dirs(spark, "stream_group_reviewers")
+    return st_reviews.stream_group_reviewers(src, cat.catalog_products(Tables(spark, tables_dir).products),
+                                             out, ckpt, k)
+
+
+def stream_daily_rating_watermark(spark: SparkSession, tables_dir: str, lateness_days: int = 30) -> DataFrame:
+    """Daily mean rating per product on a review stream, closing days after a lateness allowance."""
+    src = st_core.file_stream(spark, table_path(tables_dir, "reviews"), schemas.REVIEWS, files_per_batch=1)
+    out, ckpt = _stream_dirs(spark, "stream_daily_rating")
+    return st_reviews.stream_daily_rating_watermark(src, out, ckpt, lateness_days)
+
+
+def stream_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products parsed from dump-line files as they arrive, each file once."""
+    src = st_core.file_stream(spark, table_path(tables_dir, "meta_lines"), schemas.META_LINES, files_per_batch=1)
+    out, ckpt = _stream_dirs(spark, "stream_dump_ingest")
+    return st_dump.stream_dump_ingest(src, out, ckpt)
