@@ -10,6 +10,7 @@ from prodlens.operators import catalog as cat
 from prodlens.operators import dump as dp
 from prodlens.operators import graph as gr
 from prodlens.operators import integrity as integ
+from prodlens.operators import learning as learn
 from prodlens.operators import similarity as sim
 from prodlens.operators import categories as catg
 from prodlens.operators import reports as rep
@@ -48,7 +49,10 @@ def discontinued_similar_targets(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def similar_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.similar_count(resolve_similar(spark, tables_dir))
+    """Out-degree over resolved links, registered as the ``similar_count`` view."""
+    df = cat.similar_count(resolve_similar(spark, tables_dir))
+    df.createOrReplaceTempView("similar_count")
+    return spark.table("similar_count")
 
 
 def similar_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +89,10 @@ def duplicate_category_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catg.category_count(product_leaf_categories(spark, tables_dir))
+    """Leaf categories per product, registered as the ``category_count`` view."""
+    df = catg.category_count(product_leaf_categories(spark, tables_dir))
+    df.createOrReplaceTempView("category_count")
+    return spark.table("category_count")
 
 
 def conflicting_category_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +171,10 @@ def top_reviewers_per_group(spark: SparkSession, tables_dir: str, k: int = 10) -
 
 
 def rating_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.rating_count(Tables(spark, tables_dir).reviews)
+    """Reviews and mean rating per product, registered as the ``rating_count`` view."""
+    df = rep.rating_count(Tables(spark, tables_dir).reviews)
+    df.createOrReplaceTempView("rating_count")
+    return spark.table("rating_count")
 
 
 def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,3 +456,28 @@ def stream_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = st_core.file_stream(spark, table_path(tables_dir, "meta_lines"), schemas.META_LINES, files_per_batch=1)
     out, ckpt = _stream_dirs(spark, "stream_dump_ingest")
     return st_dump.stream_dump_ingest(src, out, ckpt)
+
+
+def rating_recommender(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return learn.rating_recommender(t.reviews, cat.catalog_products(t.products), top_n)
+
+
+def helpful_vote_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return learn.helpful_vote_model(t.reviews, cat.catalog_products(t.products))
+
+
+def product_group_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return learn.product_group_classifier(cat.catalog_products(t.products), t.category_paths)
+
+
+def category_rollup_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    paths = t.category_paths
+    return rv.category_rollup_reviews(catg.product_leaf_categories(paths), catg.category_closure(paths), t.reviews)
+
+
+def category_full_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catg.category_full_closure(Tables(spark, tables_dir).category_paths)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.functions import category as cat
+from prodlens.session import shared_dir
 
 # DuckDB text of the node parser, over category_paths.
 CATEGORY_NODES_SQL = """
@@ -167,3 +168,44 @@ def conflicting_category_names(category_paths: DataFrame, names: DataFrame) -> D
                  .where(F.col("name_count") > 1))
     return (conflicts.join(names.select("category_id", F.col("title").alias("first_name")), "category_id")
             .select("category_id", "name_count", "names", "first_name"))
+
+
+def category_full_closure(category_paths: DataFrame, max_depth: int = 10_000) -> DataFrame:
+    """Transitive closure of parent links across all paths, with least link counts.
+
+    Level-by-level expansion: pairs found at depth d are joined to the parent
+    links once to give depth d + 1, keeping only pairs not seen before (an anti
+    join), until no new pair appears.  Every node pairs with itself at depth 0.
+    The working set is checkpointed to the shared folder every few levels.
+    """
+    links = parent_links(category_paths).persist()
+    nodes = (category_paths.select(F.explode(cat.path_node_ids(F.col("path"))).alias("parent_id")).distinct()
+             .select("parent_id", F.col("parent_id").alias("child_id"), F.lit(0).alias("depth")))
+    seen = nodes.unionByName(links.select("parent_id", "child_id", F.lit(1).alias("depth")))
+    seen = seen.groupBy("parent_id", "child_id").agg(F.min("depth").alias("depth")).persist()
+    frontier = seen.where(F.col("depth") == 1)
+    step = links.select(F.col("parent_id").alias("via"), F.col("child_id").alias("next"))
+    for depth in range(2, max_depth + 1):
+        new = (frontier.select("parent_id", F.col("child_id").alias("via")).join(step, "via")
+               .select("parent_id", F.col("next").alias("child_id")).distinct()
+               .join(seen.select("parent_id", "child_id"), ["parent_id", "child_id"], "left_anti")
+               .withColumn("depth", F.lit(depth)))
+        if depth % 4 == 0:
+            shared_dir(category_paths.sparkSession)
+            new = new.checkpoint(eager=True)
+        else:
+            new = new.persist()
+        if new.isEmpty():
+            break
+        seen = seen.unionByName(new).persist()
+        frontier = new
+    return seen.select("parent_id", "child_id", F.col("depth").cast("int").alias("depth"))
+
+
+CATEGORY_FULL_CLOSURE_SQL = f"""
+WITH RECURSIVE n AS ({CATEGORY_NODES_SQL}),
+links AS (SELECT DISTINCT a.category_id AS p, b.category_id AS c FROM n a
+          JOIN n b ON a.asin = b.asin AND a.path_pos = b.path_pos AND b.level = a.level + 1),
+t(p, c, d) AS (SELECT p, c, 1 FROM links UNION SELECT t.p, l.c, t.d + 1 FROM t JOIN links l ON l.p = t.c WHERE t.d < 40)
+SELECT p AS parent_id, c AS child_id, CAST(min(d) AS INTEGER) AS depth FROM (
+  SELECT p, c, d FROM t UNION ALL SELECT DISTINCT category_id, category_id, 0 FROM n) GROUP BY p, c"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodlens.operators.catalog import CATALOG_CTE_SQL, RESOLVE_SIMILAR_SQL
-from prodlens.operators.categories import PRODUCT_LEAF_CATEGORIES_SQL
+from prodlens.operators.categories import CATEGORY_CLOSURE_SQL, PRODUCT_LEAF_CATEGORIES_SQL
 
 CONTENT = ["product", "review_date", "customer_id", "rating", "votes", "helpful"]
 REVIEW_COLUMNS = ["review_id"] + CONTENT
@@ -393,6 +393,51 @@ def review_sample_per_group(reviews: DataFrame, catalog: DataFrame, fraction: fl
     A row is kept when a hash of (review_id, seed) falls below ``fraction``, so the
     sample depends only on the data and the seed, never on partitioning or retries.
     """
-    u = (F.xxhash64(F.col("review_id"), F.lit(seed)) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    u = F.xxhash64(F.col("review_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     kept = reviews.where(u < F.lit(fraction))
     return _with_group(kept, catalog).select(*REVIEW_COLUMNS, "product_group")
+
+
+VOTES_QUANTILES_PER_GROUP_SQL = f"""
+WITH {CATALOG_CTE_SQL}, c AS (
+  SELECT c.product_group, r.votes, count(*) AS n FROM reviews r JOIN catalog c ON c.asin = r.product
+  WHERE r.votes IS NOT NULL GROUP BY ALL),
+w AS (
+  SELECT product_group, votes,
+         sum(n) OVER (PARTITION BY product_group ORDER BY votes ROWS UNBOUNDED PRECEDING) AS cum,
+         sum(n) OVER (PARTITION BY product_group) AS tot FROM c)
+SELECT product_group, min(CASE WHEN cum * 2 >= tot THEN votes END) AS votes_p50,
+       min(CASE WHEN cum * 10 >= tot * 9 THEN votes END) AS votes_p90
+FROM w GROUP BY product_group"""
+
+HEAVY_REVIEWERS_SQL = """
+SELECT customer_id, count(*) AS review_count FROM reviews GROUP BY customer_id
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM reviews)"""
+
+
+def category_rollup_reviews(leaf_categories: DataFrame, closure: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Products, reviews and mean rating filed at or below each category.
+
+    A product lies under C when one of its leaves is C or a descendant of C (the
+    closure holds the depth-0 self pairs).  Distinct (product, C) pairs meet
+    per-product review sums, so a review counts once per category.
+    """
+    under = (leaf_categories.join(closure.select(F.col("child_id").alias("leaf_category"),
+                                                 F.col("parent_id").alias("category_id")), "leaf_category")
+             .select("asin", "category_id").distinct())
+    sums = reviews.groupBy(F.col("product").alias("asin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("rating").cast("bigint").alias("s"), F.count("rating").alias("n"))
+    return (under.join(sums, "asin", "left")
+            .groupBy("category_id")
+            .agg(F.count(F.lit(1)).alias("product_count"),
+                 F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("review_count"),
+                 (F.sum("s") / F.sum("n")).cast("double").alias("avg_rating")))
+
+
+CATEGORY_ROLLUP_REVIEWS_SQL = f"""
+WITH links AS ({PRODUCT_LEAF_CATEGORIES_SQL}), closure AS ({CATEGORY_CLOSURE_SQL}),
+under AS (SELECT DISTINCT l.asin, c.parent_id AS category_id FROM links l JOIN closure c ON c.child_id = l.leaf_category),
+r AS (SELECT product, count(*) AS n, sum(rating) AS s, count(rating) AS k FROM reviews GROUP BY product)
+SELECT u.category_id, count(*) AS product_count, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS review_count,
+       sum(r.s) / sum(r.k) AS avg_rating
+FROM under u LEFT JOIN r ON r.product = u.asin GROUP BY u.category_id"""
