@@ -328,7 +328,10 @@ def sales_rank_deciles_per_group(catalog: DataFrame, bucket: int = 1 << 14) -> D
                                  F.coalesce(F.sum("bc").over(gw), F.lit(0)).alias("before"),
                                  F.sum("bc").over(totals).alias("n"))
     rw = Window.partitionBy("product_group", "bkt").orderBy("sales_rank").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (counts.join(by_bucket, ["product_group", "bkt"])
+    # A NULL product_group is a group of its own, so the join is NULL-safe.
+    keyed = by_bucket.withColumnRenamed("product_group", "g").withColumnRenamed("bkt", "b")
+    cum = (counts.join(keyed, counts["product_group"].eqNullSafe(keyed["g"]) & (counts["bkt"] == keyed["b"]))
+           .drop("g", "b")
            .withColumn("cum", F.col("before") + F.sum("c").over(rw)))
 
     def pick(tenths: int):
