@@ -339,7 +339,7 @@ def similar_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.similar_pagerank(cat.resolve_similar(t.similar_raw, t.products), t.products)
 
 
-def title_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+def title_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
     return sim.title_near_duplicates(cat.catalog_products(Tables(spark, tables_dir).products), threshold)
 
 

@@ -26,7 +26,7 @@ def title_words(catalog: DataFrame, min_words: int = 5) -> DataFrame:
             .where(F.size("words") >= min_words))
 
 
-def title_near_duplicates(catalog: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+def title_near_duplicates(catalog: DataFrame, threshold: float = 0.9, min_words: int = 5) -> DataFrame:
     """Pairs asin_a < asin_b whose title word sets have Jaccard similarity >= ``threshold``."""
     docs = title_words(catalog, min_words)
     exploded = docs.select("asin", F.explode("words").alias("word"))
@@ -56,7 +56,7 @@ def title_near_duplicates(catalog: DataFrame, threshold: float = 0.8, min_words:
     return scored.where(F.col("similarity") >= F.lit(threshold) - F.lit(1e-12))
 
 
-def brute_force_sql(threshold: float = 0.8) -> str:
+def brute_force_sql(threshold: float = 0.9) -> str:
     """DuckDB text comparing every pair; usable only on small inputs."""
     return f"""
 WITH {CATALOG_CTE_SQL}, w AS (
