@@ -236,12 +236,6 @@ def declared_counters(valid: DataFrame) -> DataFrame:
         F.when(live, tx.to_double(_hdr_field("avg rating:"))).alias("avg_rating"))
 
 
-def _valid_lines(lines: DataFrame, recs_with_faults: DataFrame) -> DataFrame:
-    """Lines of records without faults: an anti join against the (small) faulty set."""
-    bad = recs_with_faults.where(F.size("reasons") > 0).select(*_RECORD_KEY)
-    return lines.join(bad, _RECORD_KEY, "left_anti")
-
-
 def _asins(recs_with_faults: DataFrame) -> DataFrame:
     return valid_records(recs_with_faults).select(*_RECORD_KEY, "asin", "disc")
 
@@ -259,41 +253,50 @@ def extract_category_paths(lines: DataFrame, recs_with_faults: DataFrame) -> Dat
     return category_path_rows(lines, recs_with_faults).select("asin", "path_pos", "path")
 
 
-def review_line_rows(lines: DataFrame, recs_with_faults: DataFrame) -> DataFrame:
-    """Parsed review lines of valid records, with their position in the dump."""
+def review_line_rows(lines: DataFrame, recs_with_faults: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
+    """Parsed review lines of valid records, with their dense id in dump order.
+
+    A valid record holds exactly ``downloaded`` review lines (fewer is a fault),
+    so a line's id is its record's first id plus its position after the
+    reviews header; first ids are a prefix sum over records, not over lines.
+    """
     toks = tx.tokens(F.col("t"))
     rows = (lines.where(review_candidate(lines))
-            .select(*_RECORD_KEY, "line_no",
+            .select(*_RECORD_KEY, "line_no", _review_position(lines).alias("pos"),
                     tx.parse_dump_date(F.get(toks, 0)).alias("review_date"),
                     F.get(toks, 2).alias("customer_id"),
                     tx.to_int(F.get(toks, 4)).alias("rating"),
                     tx.to_int(F.get(toks, 6)).alias("votes"),
                     tx.to_int(F.get(toks, 8)).alias("helpful")))
-    return rows.join(_asins(recs_with_faults).where(F.col("disc") == 0), _RECORD_KEY) \
-        .withColumnRenamed("asin", "product")
+    firsts = record_first_review_ids(recs_with_faults, block)
+    return (rows.join(firsts, _RECORD_KEY)
+            .withColumn("review_id", F.col("first_id") + F.col("pos") - 1)
+            .withColumnRenamed("asin", "product")
+            .drop("first_id", "pos"))
 
 
-def dense_ids(rows: DataFrame, order_cols: list[str], block: int = LINE_BLOCK, name: str = "row_id") -> DataFrame:
-    """0-based dense ids in (file, line_no) order, without a global window.
+def record_first_review_ids(recs_with_faults: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
+    """Per valid live record: asin and the id of its first review line.
 
-    Rows are counted per (file, block); a running total over that small summary
-    gives each block's first id, and a window bounded by the block adds the
-    position inside it.
+    Review counts are summed per (file, block of record starts); a running total
+    over that small summary, plus a window bounded by the block, gives each
+    record's offset in file-name and line order.
     """
-    rows = rows.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block)))
-    sizes = rows.groupBy("file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    recs = (valid_records(recs_with_faults).where(F.col("disc") == 0)
+            .select(*_RECORD_KEY, "asin", F.greatest(F.coalesce(F.col("hdr.d"), F.lit(0)), F.lit(0)).alias("n"))
+            .withColumn("_blk", F.floor(F.col("rec_start") / F.lit(block))))
+    sizes = recs.groupBy("file", "_blk").agg(F.sum("n").alias("_n"))
     # One row per block: the unpartitioned running total is over a small table.
     before = Window.orderBy("file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("file", "_blk").orderBy(*order_cols)
-    return (rows.join(offsets, ["file", "_blk"])
-            .withColumn(name, F.col("_off") + F.row_number().over(inside) - 1)
-            .drop("_blk", "_off"))
+    inside = Window.partitionBy("file", "_blk").orderBy("rec_start").rowsBetween(Window.unboundedPreceding, -1)
+    return (recs.join(offsets, ["file", "_blk"])
+            .select(*_RECORD_KEY, "asin",
+                    (F.col("_off") + F.coalesce(F.sum("n").over(inside), F.lit(0))).alias("first_id")))
 
 
 def extract_reviews(lines: DataFrame, recs_with_faults: DataFrame) -> DataFrame:
-    rows = review_line_rows(lines, recs_with_faults)
-    return (dense_ids(rows, ["line_no"], name="review_id")
+    return (review_line_rows(lines, recs_with_faults)
             .select("review_id", "product", "review_date", "customer_id", "rating", "votes", "helpful"))
 
 
