@@ -69,36 +69,43 @@ WHERE y.similar_asin <> x.product_asin
 GROUP BY x.product_asin, y.similar_asin"""
 
 
-def similar_components(links: DataFrame, products: DataFrame, max_steps: int = 200) -> DataFrame:
-    """Connected components (links taken both ways), labelled by their least asin.
-
-    Min-label propagation with pointer jumping: each step a vertex takes the
-    least label among itself and its neighbours, then the label of its label.
-    Labels only decrease and stay inside the component, and jumping halves
-    chains, so the loop ends after few steps; it stops when no label changes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``vertex, component`` for every vertex that is not itself its component's least.
+
+    ``edges`` has two columns of one orderable type and is read both ways.  Rounds of
+    two star contractions replace the edges: first every vertex links its larger
+    neighbours to its least one, then every vertex links its smaller neighbours to it.
+    Components stay whole, and their number of rounds grows with the logarithm of
+    their size.  The loop ends when a round changes nothing: each vertex then has one
+    edge, to the least of its component.
     """
-    edges = links.select(F.col("product_asin").alias("u"), F.col("similar_asin").alias("v"))
-    und = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))) \
-        .where(F.col("u") != F.col("v")).distinct()
-    und = _cut(und, 0)
-    vertices = (products.select(F.col("asin").alias("u"))
-                .unionByName(und.select("u")).distinct())
-    labels = vertices.select("u", F.col("u").alias("c"))
-    labels = _cut(labels, 0)
-    for step in range(1, max_steps + 1):
-        from_neighbours = und.join(labels.withColumnRenamed("u", "v"), "v").groupBy("u").agg(F.min("c").alias("m"))
-        hooked = (labels.join(from_neighbours, "u", "left")
-                  .select("u", F.least("c", F.coalesce("m", "c")).alias("c")))
-        jumped = (hooked.join(hooked.select(F.col("u").alias("c"), F.col("c").alias("cc")), "c", "left")
-                  .select("u", F.least("c", F.coalesce("cc", "c")).alias("c")))
-        jumped = _cut(jumped, step)
-        changed = jumped.join(labels.withColumnRenamed("c", "old"), "u").where(F.col("c") != F.col("old")).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("c").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "c").select(F.col("u").alias("asin"), F.col("c").alias("component"), "component_size")
+    first, second = edges.columns
+    ordered = edges.select(F.greatest(first, second).alias("u"), F.least(first, second).alias("v"))
+    shared_dir(edges.sparkSession)
+    links = ordered.where("u <> v").distinct().checkpoint()
+    state = None
+    while True:
+        found = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if found == state:
+            return links.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+        state = found
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        links = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = links.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v") \
+            .unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
+
+
+def similar_components(links: DataFrame, products: DataFrame) -> DataFrame:
+    """Connected components (links taken both ways), labelled by their least asin."""
+    parts = connected_components(links.select("product_asin", "similar_asin"))
+    vertices = (products.select("asin").unionByName(links.select(F.col("product_asin").alias("asin")))
+                .unionByName(links.select(F.col("similar_asin").alias("asin"))).distinct())
+    labels = vertices.join(parts, F.col("asin") == F.col("vertex"), "left") \
+        .select("asin", F.coalesce("component", "asin").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("asin", "component", "component_size")
 
 
 def similar_hop_distance(links: DataFrame, asin: str, max_hops: int = 10_000) -> DataFrame:
