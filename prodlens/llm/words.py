@@ -61,13 +61,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _letter_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
-    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    return values
-
-
-_VALUES = _letter_values()
+#: What each byte adds to a hash, and the same with A-Z as a-z.
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
+LOWER = EXACT.copy()
+LOWER[ord("A"):ord("Z") + 1] = LOWER[ord("a"):ord("z") + 1]
 
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +73,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash each byte range, A-Z as a-z: differences of a running sum over the bytes."""
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = EXACT) -> np.ndarray:
+    """Hash each byte range; both ends must ascend.  Hashes are differences of a running sum over the bytes."""
     found, i = np.empty(len(starts), np.uint64), 0
     up, down = _powers(2 * BLOCK)
     while i < len(starts):
@@ -87,7 +84,7 @@ def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         if size > len(up):  # one very long word
             up, down = _powers(size)
         total = np.zeros(size + 1, np.uint64)
-        np.cumsum(_VALUES[data[first:first + size]] * up[:size], out=total[1:])
+        np.cumsum(values[data[first:first + size]] * up[:size], out=total[1:])
         found[i:j] = (total[ends[i:j] - first] - total[starts[i:j] - first]) * down[starts[i:j] - first]
         i = j
     return mix(found)
@@ -105,7 +102,7 @@ def split_words(texts: pa.Array, letters: np.ndarray = NOT_SPACE) -> Words:
     stops[offsets[full + 1] - 1] = inside[offsets[full + 1] - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     text = np.searchsorted(offsets, starts, "right") - 1
-    return Words(data, offsets, starts, ends, text, _hash_ranges(data, starts, ends))
+    return Words(data, offsets, starts, ends, text, hash_ranges(data, starts, ends, LOWER))
 
 
 def parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
