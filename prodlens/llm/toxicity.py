@@ -19,9 +19,11 @@ is known and every probability is 0.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,14 +112,18 @@ class ClassifierChain:
         chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(self.most_labelled)
         small_batches(docs.sparkSession)
         texts = docs.select("doc_id", "text").join(chosen.select("doc_id"), "doc_id", "left_semi")
-        words = texts.mapInArrow(_word_lists, "doc_id bigint, words array<bigint>")
-        rows = words.join(chosen, "doc_id").orderBy("doc_id").toPandas()  # most_labelled rows at most
-        if len(rows):
-            self._fit_rows(rows)
+        rows = texts.mapInArrow(_word_lists, "doc_id bigint, words array<bigint>").join(chosen, "doc_id")
+
+        def fit(rows: pd.DataFrame) -> pd.DataFrame:  # one task, most_labelled rows at most
+            self._fit_rows(rows.sort_values("doc_id"))
+            return pd.DataFrame({"models": [pickle.dumps(self.models)]})
+
+        for found in rows.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(fit, "models binary").collect():
+            self.models = pickle.loads(found.models)
         return self
 
-    def _fit_rows(self, rows) -> None:
-        rows = rows[~rows.words.map(lambda w: np.asarray(w, np.int64).tobytes()).duplicated()]
+    def _fit_rows(self, rows: pd.DataFrame) -> None:
+        rows = rows[~rows.words.map(lambda w: hash(np.asarray(w, np.int64).tobytes())).duplicated()]
         n = len(rows)
         row = np.repeat(np.arange(n), rows.words.map(len))
         hashes = np.concatenate(rows.words.to_list()).astype(np.int64).view(np.uint64)
