@@ -3,18 +3,16 @@
 A document's set holds its distinct n-word shingles.  Two documents link when their sets
 share at least the given part of their union, and linked documents form one group.
 
-Finding who may link.  Similar sets differ in few shingles.  If the space of shingle hashes is
-cut into more ranges than two similar sets can differ in, at least one range holds the
-same shingles in both.  Each document is therefore filed under the content of each of
-its ranges; the number of ranges depends on the size class, and neighbouring classes
-overlap so that similar documents always meet in one.  Where a document has so few filled ranges
-that all might differ, it is also filed under its first shingles in hash order, of
-which similar sets share at least one.  Only documents that share an entry, directly or
-in a chain, can link, and long chains of mere coincidences are rare because an entry
-stands for several shingles at once.
+Finding who may link.  All shingles are dealt over buckets by hash, as packed arrays, to
+count in how many documents each occurs.  Most occur once and can never be shared, so a
+document's set shrinks to its shared shingles and its size, and few documents have enough
+of them left.  Similar sets must share one of their rarest shingles: each set is filed under
+the first of them in order of frequency, as many as it may lack plus one.  A passage
+that many documents quote is frequent and hardly ever among these.  Only documents that
+share an entry, directly or in a chain, can link.
 
 Deciding who does.  The sets of such a chain meet in one task and are searched by
-T-occurrence: a new set needs T shingles in common with an earlier one, so lists of its
+T-occurrence: a new set needs T shingles in common with an earlier one, so the lists of its
 T-1 most frequent shingles are set aside, the short inverted lists are heap-merged, and only
 documents found there are probed for the long ones by binary search.  Documents already
 in the same group are not compared again, so a group of n copies costs about n probes.
@@ -43,7 +41,8 @@ from prodlens.operators.graph import connected_components
 
 WIDTH = 5
 SIMILARITY = 0.8
-MOST_SHINGLES = 4_000_000
+MOST_SHINGLES = 1_000_000
+BUCKET_BYTES = 16_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,82 +66,92 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return value[new], np.bincount(text[new], minlength=len(texts))
 
 
-def _entries_of_class(value: np.ndarray, begin: np.ndarray, size: np.ndarray, text: np.ndarray, level: np.ndarray,
-                      similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Entries (text, key) of texts filed in size class ``level``: sets below 2 ** (level + 1)."""
-    differ = np.floor(2 * (2.0 ** (level + 1) - 1) * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
-    use = (differ > 0) & (size > 0)  # sets that may not differ at all are found as equal
-    begin, size, text, level, differ = (x[use] for x in (begin, size, text, level, differ))
-    if not len(size):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    ranges = differ + 2 + differ // 50
-    owner = np.repeat(np.arange(len(size)), size)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-    held = value[np.repeat(begin, size) + at]
-    bin_ = ((held >> np.uint64(32)) * ranges[owner].astype(np.uint64)) >> np.uint64(32)
-    new = np.ones(len(owner), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (bin_[1:] != bin_[:-1])
-    cut = np.flatnonzero(new)
-    content = np.add.reduceat(mix(held ^ _ODD), cut)
-    keys = mix(content + bin_[cut] * _ODD + level[owner[cut]].astype(np.uint64))
-    filled = np.bincount(owner[cut], minlength=len(size))
-    # All filled ranges might differ: file under single shingles as well.
-    share = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-    alone = (filled <= differ)[owner] & (at < share[owner])
-    return np.concatenate([text[owner[cut]], text[owner[alone]]]), np.concatenate([keys, mix(held[alone] + _ODD)])
-
-
-def entries(value: np.ndarray, size: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """``(text, key)`` such that any two similar, unequal sets have a key in common."""
-    begin, text = np.cumsum(size) - size, np.arange(len(size))
-    level = np.floor(np.log2(np.maximum(size, 1))).astype(np.int64)
-    higher = size >= similarity * 2.0 ** (level + 1) - 1e-9
-    a = _entries_of_class(value, begin, size, text, level, similarity)
-    b = _entries_of_class(value, begin[higher], size[higher], text[higher], level[higher] + 1, similarity)
-    return np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]])
-
-
-def _summaries(width: int, similarity: float):
-    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summaries(width: int):
+    """Size of each document's set and two sums that tell equal sets."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
             value, size = shingle_sets(batch.column("text"), width)
-            begin = np.cumsum(size) - size
-            sums = np.zeros((2, len(size)), np.uint64)
-            full = size > 0
-            if full.any():
-                sums[0, full] = np.add.reduceat(mix(value), begin[full])
-                sums[1, full] = np.add.reduceat(mix(value ^ _ODD), begin[full])
-            # Copies inside a batch are filed once; their equal sums tell the group.
-            _, once = np.unique(sums, axis=1, return_index=True)
-            files = np.zeros(len(size), bool)
-            files[once] = True
-            text, keys = entries(value, size, similarity)
-            text, keys = text[files[text]], keys[files[text]]
-            order = np.argsort(text, kind="stable")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size), *(pa.array(s.view(np.int64)) for s in sums),
-                 lists(keys[order].view(np.int64), np.bincount(text, minlength=len(size)))],
-                ["doc_id", "n_shingles", "sum_a", "sum_b", "keys"])
-    return summaries
+            sums = _set_sums(value, size)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(size), *(pa.array(s.view(np.int64)) for s in sums)],
+                                             ["doc_id", "n_shingles", "sum_a", "sum_b"])
+    return rows
+
+
+def _set_sums(value: np.ndarray, size: np.ndarray) -> np.ndarray:
+    sums, full = np.zeros((2, len(size)), np.uint64), size > 0
+    if full.any():
+        begin = (np.cumsum(size) - size)[full]
+        sums[0, full] = np.add.reduceat(mix(value), begin)
+        sums[1, full] = np.add.reduceat(mix(value ^ _ODD), begin)
+    return sums
+
 
+def _dealt(width: int, buckets: int):
+    """Shingles and their documents, one row of arrays per bucket and batch.
 
-def _set_rows(width: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Copies inside a batch are dealt once; their equal sums tell the group.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
             value, size = shingle_sets(batch.column("text"), width)
+            _, once = np.unique(_set_sums(value, size), axis=1, return_index=True)
+            speaks = np.zeros(len(size), bool)
+            speaks[once] = True
+            chosen = np.repeat(speaks, size)
+            value, ids = value[chosen], np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), size)[chosen]
+            bucket = ((value >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+            order = np.argsort(bucket, kind="stable")
+            counts = np.bincount(bucket.astype(np.int64), minlength=buckets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("chain"), lists(value.view(np.int64), size)], ["doc_id", "chain", "shingles"])
-    return sets
-
-
-def similar_groups(sets: list[np.ndarray], similarity: float) -> list[int]:
+                [pa.array(np.arange(buckets, dtype=np.int32)), lists(value[order].view(np.int64), counts), lists(ids[order], counts)],
+                ["bucket", "shingles", "docs"])
+    return rows
+
+
+def _shared(rows: pd.DataFrame) -> pd.DataFrame:
+    """Of one bucket, each document's shingles that others have too, and how many do."""
+    value, docs = (np.concatenate(rows[c].to_list()).astype(np.int64) for c in ("shingles", "docs"))
+    order = np.argsort(value, kind="stable")
+    value, docs = value[order], docs[order]
+    cut = np.flatnonzero(np.diff(value, prepend=value[:1] - 1))
+    times = np.diff(np.append(cut, len(value)))
+    times = np.repeat(times, times)
+    often = times > 1
+    value, docs, times = value[often], docs[often], times[often]
+    order = np.lexsort((value, docs))
+    value, docs, times = value[order], docs[order], times[order]
+    new = np.ones(len(docs), bool)  # a repeated row holds its shingles once
+    new[1:] = (docs[1:] != docs[:-1]) | (value[1:] != value[:-1])
+    value, docs, times = value[new], docs[new], times[new]
+    ids, begin = np.unique(docs, return_index=True)
+    return pd.DataFrame({"doc_id": ids, "shingles": np.split(value, begin[1:]) if len(ids) else [], "times": np.split(times, begin[1:]) if len(ids) else []})
+
+
+def _filed(similarity: float):
+    """The rarest shared shingles of each set, under which it is looked up."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = [], []
+            for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_shingles", "shingles", "times"))):
+                doc, size, shingles, times = row[0], row[1], np.array(row[2], np.int64), np.array(row[3])
+                may_lack = size - int(np.ceil(similarity * size - 1e-9))
+                own = size - len(shingles)
+                first = shingles[np.lexsort((shingles, times))][:max(0, may_lack + 1 - own)]
+                ids.append(np.full(len(first), doc, np.int64))
+                keys.append(first)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([[], *x]).astype(np.int64)) for x in (ids, keys)], ["doc_id", "key"])
+    return rows
+
+
+def similar_groups(sets: list[np.ndarray], sizes: list[int], similarity: float) -> list[int]:
     """For each sorted set the number of one member of its group: T-occurrence search.
 
-    Sets are taken by growing size, so an earlier one shares at least ``similarity``
-    times the new one's size, or is not similar.
+    ``sizes`` also count elements that no other set has.  Sets are taken by growing size,
+    so an earlier one shares at least ``similarity`` times the new one's size, or is not
+    similar.
     """
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sets = [sets[i] for i in order]
+    order = sorted(range(len(sets)), key=lambda i: sizes[i])
+    sets, sizes = [sets[i] for i in order], [sizes[i] for i in order]
     root = list(range(len(sets)))
 
     def find(i: int) -> int:
@@ -154,18 +163,18 @@ def similar_groups(sets: list[np.ndarray], similarity: float) -> list[int]:
     holders: dict[int, list[int]] = defaultdict(list)
     for new, own in enumerate(sets):
         shingles = own.tolist()
-        least = int(np.ceil(similarity * len(own) - 1e-9))
+        least = int(np.ceil(similarity * sizes[new] - 1e-9))
         met = sorted((s for s in shingles if s in holders), key=lambda s: len(holders[s]))
         if len(met) >= least:
             short = len(met) - least + 1
-            long = np.array(met[short:], np.uint64)
+            long = np.array(met[short:], np.int64)
             for other, times in groupby(heapq.merge(*(holders[s] for s in met[:short]))):
                 if find(other) == find(new):
                     continue
                 theirs = sets[other]
                 at = np.minimum(np.searchsorted(theirs, long), len(theirs) - 1)
                 shared = sum(1 for _ in times) + int((theirs[at] == long).sum())
-                if shared >= similarity * (len(own) + len(theirs) - shared) - 1e-9:
+                if shared >= similarity * (sizes[new] + sizes[other] - shared) - 1e-9:
                     root[find(new)] = find(other)
         for s in shingles:
             holders[s].append(new)
@@ -184,30 +193,35 @@ def near_groups(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILAR
     """
     docs = docs.select("doc_id", "text")
     small_batches(docs.sparkSession)
-    facts = stored(docs.mapInArrow(_summaries(width, similarity),
-                                   "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, keys array<bigint>"), "shingle_entries")
-    full = facts.where("n_shingles > 0").select("doc_id", "n_shingles", "sum_a", "sum_b")
-    firsts = full.groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("first"), F.min("n_shingles").alias("size"))
+    total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = int(total // BUCKET_BYTES) + 1
+    facts = stored(docs.mapInArrow(_summaries(width), "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint"), "shingle_sums")
+    full = facts.where("n_shingles > 0")
+    firsts = full.groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("first"))
     copies = full.join(firsts, ["sum_a", "sum_b"]).where("doc_id <> first").select("doc_id", "first")
 
+    shared = docs.mapInArrow(_dealt(width, buckets), "bucket int, shingles array<bigint>, docs array<bigint>") \
+        .where("size(shingles) > 0").groupBy("bucket").applyInPandas(_shared, "doc_id bigint, shingles array<bigint>, times array<bigint>") \
+        .groupBy("doc_id").agg(F.flatten(F.collect_list("shingles")).alias("shingles"), F.flatten(F.collect_list("times")).alias("times"))
+    sets = stored(shared.join(full.select("doc_id", "n_shingles"), "doc_id")
+                  .where(F.size("shingles") >= F.col("n_shingles") * similarity - 1e-6), "shared_shingles")
+
     by_key = Window.partitionBy("key").orderBy("doc_id")
-    meetings = facts.select("doc_id", F.explode("keys").alias("key")).select("doc_id", F.lag("doc_id").over(by_key).alias("other")) \
-        .where("other <> doc_id").distinct()
-    chains = connected_components(meetings.unionByName(copies.withColumnRenamed("first", "other")))
-    members = chains.select(F.col("vertex").alias("first"), F.col("component").alias("chain")) \
-        .unionByName(chains.select(F.col("component").alias("first"), F.col("component").alias("chain")).distinct()) \
-        .join(firsts.select("first", "size"), "first")
-    blocks = members.groupBy("chain").agg(F.count(F.lit(1)).alias("sets"), F.ceil(F.sum("size") / most_shingles).cast("int").alias("blocks")) \
-        .where("sets > 1").drop("sets")
-    routed = members.join(blocks, "chain").select(F.col("first").alias("doc_id"), "chain", "blocks")
-    sets = docs.join(routed, "doc_id").withColumn("chain", F.struct("chain", "blocks")) \
-        .mapInArrow(_set_rows(width), "doc_id bigint, chain struct<chain:bigint,blocks:int>, shingles array<bigint>")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("chain.blocks")).cast("int")
-    paired = sets.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chain.blocks") - 1))) \
-        .select("doc_id", "shingles", F.col("chain.chain").alias("chain"), F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"))
+    meetings = sets.mapInArrow(_filed(similarity), "doc_id bigint, key bigint") \
+        .select("doc_id", F.lag("doc_id").over(by_key).alias("other")).where("other <> doc_id").distinct()
+    chains = connected_components(meetings)
+    members = chains.select(F.col("vertex").alias("doc_id"), F.col("component").alias("chain")) \
+        .unionByName(chains.select(F.col("component").alias("doc_id"), F.col("component").alias("chain")).distinct())
+    routed = members.join(sets.select("doc_id", "n_shingles", F.array_sort("shingles").alias("shingles")), "doc_id")
+    blocks = members.join(sets.select("doc_id", F.size("shingles").alias("size")), "doc_id") \
+        .groupBy("chain").agg(F.ceil(F.sum("size") / most_shingles).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    paired = routed.join(blocks, "chain").withColumn("block", block) \
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("doc_id", "n_shingles", "shingles", "chain", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        group = similar_groups([np.asarray(s, np.int64).view(np.uint64) for s in rows.shingles], similarity)
+        group = similar_groups([np.asarray(s, np.int64) for s in rows.shingles], rows.n_shingles.to_list(), similarity)
         return pd.DataFrame({"doc_id": rows.doc_id, "first": rows.doc_id.to_numpy()[group]})
 
     links = paired.groupBy("chain", "one", "two").applyInPandas(link, "doc_id bigint, first bigint").where("doc_id <> first")
