@@ -123,8 +123,7 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     new = np.ones(len(docs), bool)  # a repeated row holds its shingles once
     new[1:] = (docs[1:] != docs[:-1]) | (value[1:] != value[:-1])
     value, docs, times = value[new], docs[new], times[new]
-    ids, begin = np.unique(docs, return_index=True)
-    return pd.DataFrame({"doc_id": ids, "shingles": np.split(value, begin[1:]) if len(ids) else [], "times": np.split(times, begin[1:]) if len(ids) else []})
+    return pd.DataFrame({"doc_id": docs, "shingle": value, "times": times})
 
 
 def _filed(similarity: float):
@@ -201,8 +200,8 @@ def near_groups(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILAR
     copies = full.join(firsts, ["sum_a", "sum_b"]).where("doc_id <> first").select("doc_id", "first")
 
     shared = docs.mapInArrow(_dealt(width, buckets), "bucket int, shingles array<bigint>, docs array<bigint>") \
-        .where("size(shingles) > 0").groupBy("bucket").applyInPandas(_shared, "doc_id bigint, shingles array<bigint>, times array<bigint>") \
-        .groupBy("doc_id").agg(F.flatten(F.collect_list("shingles")).alias("shingles"), F.flatten(F.collect_list("times")).alias("times"))
+        .where("size(shingles) > 0").groupBy("bucket").applyInPandas(_shared, "doc_id bigint, shingle bigint, times int") \
+        .groupBy("doc_id").agg(F.collect_list("shingle").alias("shingles"), F.collect_list("times").alias("times"))
     sets = stored(shared.join(full.select("doc_id", "n_shingles"), "doc_id")
                   .where(F.size("shingles") >= F.col("n_shingles") * similarity - 1e-6), "shared_shingles")
 
