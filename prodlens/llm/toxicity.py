@@ -37,7 +37,7 @@ MOST_LABELLED = 12_000
 LEAST_DOCUMENTS = 5
 FOLDS = 3
 PENALTY = 0.15
-STEPS = 100
+STEPS = 200
 LIMIT = 0.5
 
 
@@ -74,9 +74,11 @@ def fit_linear(row: np.ndarray, feature: np.ndarray, n_features: int, dense: np.
     size = n_features + dense.shape[1]
     penalty = np.full(size, strength / np.sqrt(max(n, 1)))
     penalty[n_features:] = 0
-    # Steps fit each weight's own curvature: features are rare, and most rows have few in common.
-    curve = np.concatenate([np.bincount(feature, minlength=n_features) / n, (dense ** 2).mean(0)])
-    rate = 1 / (np.sqrt(np.maximum(curve, 1 / n)) * np.sqrt(np.bincount(row, minlength=n).mean() + 1) / 4 + curve)
+    # Each weight has its own step, short enough for all to move together: rows with many common words bound it.
+    spread = np.sqrt(np.concatenate([np.bincount(feature, minlength=n_features) / n, (dense ** 2).mean(0)]) + 1e-12)
+    reach = np.bincount(row, spread[feature], n) + np.abs(dense) @ spread[n_features:]
+    curve = np.concatenate([np.bincount(feature, reach[row], n_features), reach @ np.abs(dense)]) / (4 * n * spread)
+    rate = 1 / np.maximum(curve, 1e-9)
     w = np.zeros(size)
     ahead, t = w, 1.0
     for _ in range(STEPS):
