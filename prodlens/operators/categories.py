@@ -7,6 +7,8 @@ this shrinks the exploded data before any shuffle.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,7 +172,7 @@ def conflicting_category_names(category_paths: DataFrame, names: DataFrame) -> D
             .select("category_id", "name_count", "names", "first_name"))
 
 
-def category_full_closure(category_paths: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def category_full_closure(category_paths: DataFrame) -> DataFrame:
     """Transitive closure of parent links across all paths, with least link counts.
 
     Level-by-level expansion: pairs found at depth d are joined to the parent
@@ -185,7 +187,7 @@ def category_full_closure(category_paths: DataFrame, max_depth: int = 10_000) ->
     seen = seen.groupBy("parent_id", "child_id").agg(F.min("depth").alias("depth")).persist()
     frontier = seen.where(F.col("depth") == 1)
     step = links.select(F.col("parent_id").alias("via"), F.col("child_id").alias("next"))
-    for depth in range(2, max_depth + 1):
+    for depth in count(2):
         new = (frontier.select("parent_id", F.col("child_id").alias("via")).join(step, "via")
                .select("parent_id", F.col("next").alias("child_id")).distinct()
                .join(seen.select("parent_id", "child_id"), ["parent_id", "child_id"], "left_anti")

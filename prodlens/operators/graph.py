@@ -9,6 +9,8 @@ driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,7 +110,7 @@ def similar_components(links: DataFrame, products: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("asin", "component", "component_size")
 
 
-def similar_hop_distance(links: DataFrame, asin: str, max_hops: int = 10_000) -> DataFrame:
+def similar_hop_distance(links: DataFrame, asin: str) -> DataFrame:
     """Least number of forward links from ``asin`` to every reachable product.
 
     Breadth-first search: each step joins the frontier to the links and keeps
@@ -118,7 +120,7 @@ def similar_hop_distance(links: DataFrame, asin: str, max_hops: int = 10_000) ->
     spark = links.sparkSession
     seen = spark.range(1).select(F.lit(asin).alias("asin"), F.lit(0).alias("hops"))
     frontier = seen.select(F.col("asin").alias("u"))
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         nxt = (frontier.join(edges, "u").select(F.col("v").alias("asin")).distinct()
                .join(seen.select("asin"), "asin", "left_anti"))
         nxt = _cut(nxt, hop)

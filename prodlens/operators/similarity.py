@@ -20,7 +20,7 @@ WORD = r"[\p{L}\p{Nd}]+"
 
 
 def title_words(catalog: DataFrame, min_words: int = 5) -> DataFrame:
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col("title")), F.lit(WORD), 0))
+    words = F.array_distinct(F.transform(F.regexp_extract_all(F.col("title"), F.lit(WORD), F.lit(0)), F.lower))
     return (catalog.where(F.col("title").isNotNull())
             .select("asin", words.alias("words"))
             .where(F.size("words") >= min_words))

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+import pytest
+
 from prodlens.operators import graph as gr
 from prodlens.operators import similarity as sim
 
@@ -78,3 +80,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got.keys() == expect.keys()
     for k in got:
         assert abs(got[k] - expect[k]) < 1e-12
+
+
+@pytest.mark.parametrize("size", [300, 1000])
+def test_components_of_long_chains(spark, size):
+    """The least key lies at one end and the others fall towards it: labels travel the whole chain."""
+    keys = [0, *range(size - 1, 0, -1)]
+    edges = spark.createDataFrame(list(zip(keys, keys[1:])), "a bigint, b bigint")
+    found = gr.connected_components(edges).collect()
+    assert sorted(r.vertex for r in found) == list(range(1, size))
+    assert {r.component for r in found} == {0}
