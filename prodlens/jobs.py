@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prodlens.operators import catalog as cat
+from prodlens.operators import deliveries as deliv
 from prodlens.operators import dump as dp
 from prodlens.operators import graph as gr
 from prodlens.operators import integrity as integ
@@ -19,6 +20,7 @@ from prodlens import schemas
 from prodlens.plans import dashboard as dash
 from prodlens.plans import ingest as ingest_plan
 from prodlens.plans import merge
+from prodlens.plans import named_tables as named
 from prodlens.plans import sql_views as sqlv
 from prodlens.plans import staging
 from prodlens.session import fresh_path
@@ -413,8 +415,11 @@ def catalog_merge_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_dashboard(spark: SparkSession, tables_dir: str, asin: str = rep.DEFAULT_ASIN) -> DataFrame:
+    """Write the eight reports of one product; the catalog they share is written once before."""
     t = Tables(spark, tables_dir)
-    return dash.dashboard_sizes(dash.dashboard(t.products, t.reviews, t.similar_raw, t.category_paths, asin))
+    catalog = _written(spark, cat.catalog_products(t.products), "dashboard_catalog")
+    return dash.deliver(dash.dashboard(catalog, t.reviews, t.similar_raw, t.category_paths, asin),
+                        fresh_path(spark, "dashboard"))
 
 
 def catalog_sql_views(spark: SparkSession, tables_dir: str, product_group: str = "Book",
@@ -424,37 +429,42 @@ def catalog_sql_views(spark: SparkSession, tables_dir: str, product_group: str =
     return sqlv.query(spark, sqlv.GROUP_OVERVIEW_SQL, product_group=product_group, max_rank=max_rank)
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_path(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, base: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders; a stream given the same ``base`` again resumes there."""
+    base = base or fresh_path(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def stream_rating_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rating_count(spark: SparkSession, tables_dir: str,
+                        base: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Review counts per product kept current from a stream over the reviews files."""
-    src = st_core.file_stream(spark, table_path(tables_dir, "reviews"), schemas.REVIEWS, files_per_batch=1)
-    out, ckpt = _stream_dirs(spark, "stream_rating_count")
+    src = st_core.file_stream(spark, table_path(tables_dir, "reviews"), schemas.REVIEWS, files_per_batch)
+    out, ckpt = _stream_dirs(spark, "stream_rating_count", base)
     return st_reviews.stream_rating_count(src, out, ckpt)
 
 
-def stream_group_reviewers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def stream_group_reviewers(spark: SparkSession, tables_dir: str, k: int = 10,
+                           base: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Top reviewers per group kept current from a review stream and the static catalog."""
-    src = st_core.file_stream(spark, table_path(tables_dir, "reviews"), schemas.REVIEWS, files_per_batch=1)
-    out, ckpt = _stream_dirs(spark, "stream_group_reviewers")
+    src = st_core.file_stream(spark, table_path(tables_dir, "reviews"), schemas.REVIEWS, files_per_batch)
+    out, ckpt = _stream_dirs(spark, "stream_group_reviewers", base)
     return st_reviews.stream_group_reviewers(src, cat.catalog_products(Tables(spark, tables_dir).products),
                                              out, ckpt, k)
 
 
-def stream_daily_rating_watermark(spark: SparkSession, tables_dir: str, lateness_days: int = 30) -> DataFrame:
+def stream_daily_rating_watermark(spark: SparkSession, tables_dir: str, lateness_days: int = 30,
+                                  base: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Daily mean rating per product on a review stream, closing days after a lateness allowance."""
-    src = st_core.file_stream(spark, table_path(tables_dir, "reviews"), schemas.REVIEWS, files_per_batch=1)
-    out, ckpt = _stream_dirs(spark, "stream_daily_rating")
+    src = st_core.file_stream(spark, table_path(tables_dir, "reviews"), schemas.REVIEWS, files_per_batch)
+    out, ckpt = _stream_dirs(spark, "stream_daily_rating", base)
     return st_reviews.stream_daily_rating_watermark(src, out, ckpt, lateness_days)
 
 
-def stream_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dump_ingest(spark: SparkSession, tables_dir: str,
+                       base: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Products parsed from dump-line files as they arrive, each file once."""
-    src = st_core.file_stream(spark, table_path(tables_dir, "meta_lines"), schemas.META_LINES, files_per_batch=1)
-    out, ckpt = _stream_dirs(spark, "stream_dump_ingest")
+    src = st_core.file_stream(spark, table_path(tables_dir, "meta_lines"), schemas.META_LINES, files_per_batch)
+    out, ckpt = _stream_dirs(spark, "stream_dump_ingest", base)
     return st_dump.stream_dump_ingest(src, out, ckpt)
 
 
@@ -479,5 +489,43 @@ def category_rollup_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.category_rollup_reviews(catg.product_leaf_categories(paths), catg.category_closure(paths), t.reviews)
 
 
+def category_path_depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return catg.category_path_depth_profile(t.category_paths, cat.catalog_products(t.products))
+
+
+def reviewer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rv.reviewer_cohort_retention(Tables(spark, tables_dir).reviews)
+
+
+def similar_link_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rv.similar_link_support(resolve_similar(spark, tables_dir), Tables(spark, tables_dir).reviews)
+
+
+def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return deliv.delivery_changes(dp.ParsedDump(t.meta_lines), dp.ParsedDump(t.meta_lines_later))
+
+
+def catalog_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each product over the catalog and two deliveries, written as a table."""
+    t = Tables(spark, tables_dir)
+    first, later = dp.ParsedDump(t.meta_lines), dp.ParsedDump(t.meta_lines_later)
+    for name, parsed in (("first", first), ("later", later)):
+        parsed.malformed_records().write.parquet(fresh_path(spark, f"{name}_quarantine"))
+    return _written(spark, deliv.version_history([
+        ("catalog", cat.catalog_products(t.products)),
+        ("first", ingest_plan.first_record_per_key(first.products_in_order())),
+        ("later", ingest_plan.first_record_per_key(later.products_in_order()))]), "product_versions")
+
+
+def catalog_schema_create(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store the catalog's tables at ``location`` and describe them as another session finds them."""
+    t = Tables(spark, tables_dir)
+    location = location or fresh_path(spark, "named_catalog")
+    named.create_catalog(t.products, t.reviews, t.similar_raw, t.category_paths, location)
+    return named.describe_catalog(spark, location)
+
+
 def category_full_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catg.category_full_closure(Tables(spark, tables_dir).category_paths)

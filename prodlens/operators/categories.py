@@ -211,3 +211,25 @@ links AS (SELECT DISTINCT a.category_id AS p, b.category_id AS c FROM n a
 t(p, c, d) AS (SELECT p, c, 1 FROM links UNION SELECT t.p, l.c, t.d + 1 FROM t JOIN links l ON l.p = t.c WHERE t.d < 40)
 SELECT p AS parent_id, c AS child_id, CAST(min(d) AS INTEGER) AS depth FROM (
   SELECT p, c, d FROM t UNION ALL SELECT DISTINCT category_id, category_id, 0 FROM n) GROUP BY p, c"""
+
+
+CATEGORY_PATH_DEPTH_PROFILE_SQL = f"""
+WITH n AS ({CATEGORY_NODES_SQL}),
+p AS (SELECT asin, path_pos, max(level) AS depth, first(category_id ORDER BY level) AS root FROM n GROUP BY asin, path_pos),
+c AS (SELECT * FROM products QUALIFY row_number() OVER (PARTITION BY asin ORDER BY id) = 1)
+SELECT product_group, count(*) AS path_count, min(depth) AS min_depth, avg(depth) AS avg_depth, max(depth) AS max_depth,
+       count(DISTINCT root) AS root_count
+FROM p JOIN c USING (asin) GROUP BY product_group"""
+
+
+def category_path_depth_profile(category_paths: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per product group: paths, their depth in links, and the distinct roots they start from."""
+    ids = cat.path_node_ids(F.col("path"))
+    paths = (category_paths.select("asin", (F.size(ids) - 1).alias("depth"), F.get(ids, F.lit(0)).alias("root"))
+             .where(F.col("depth") >= 0).join(catalog.select("asin", "product_group"), "asin"))
+    # Counted per root first, so the distinct roots need no second pass over the paths.
+    roots = paths.groupBy("product_group", "root").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("depth").alias("total"), F.min("depth").alias("least"), F.max("depth").alias("most"))
+    return roots.groupBy("product_group").agg(
+        F.sum("n").alias("path_count"), F.min("least").alias("min_depth"), (F.sum("total") / F.sum("n")).alias("avg_depth"),
+        F.max("most").alias("max_depth"), F.count(F.lit(1)).alias("root_count"))

@@ -40,13 +40,13 @@ def _prefix_window(order: str):
 def scan_lines(meta_lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """Line-level view with record membership and running ordinals.
 
-    Columns: file, line_no, raw, t (stripped), nonblank, is_cat, rec_start,
+    Columns: file, line_no, indented, t (stripped), nonblank, is_cat, rec_start,
     cat_at_start, nb_ord, cat_ord, hdr (struct line_no, nb, d: the latest reviews
     header of the same record, or NULL).
     """
     t = tx.strip(F.col("line"))
     lines = (meta_lines.where(F.col("line_no") > HEADER_LINES)
-             .select("file", "line_no", F.col("line").alias("raw"), t.alias("t"))
+             .select("file", "line_no", F.col("line").startswith(F.lit("   ")).alias("indented"), t.alias("t"))
              .withColumn("blk", F.floor(F.col("line_no") / F.lit(block)))
              .withColumn("nonblank", (F.col("t") != F.lit("")).cast("int"))
              .withColumn("is_cat", F.col("t").startswith(F.lit("|")).cast("int"))
@@ -97,13 +97,13 @@ def scan_lines(meta_lines: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     rec = F.when(F.col("id_local").isNotNull(), id_local_global).otherwise(F.col("id_prev"))
     hdr = F.when(F.col("hdr_local").isNotNull(), hdr_local_global).otherwise(F.col("hdr_prev"))
     out = joined.select(
-        "file", "line_no", "raw", "t", "nonblank", "is_cat", "is_id", "is_hdr",
+        "file", "line_no", "indented", "t", "nonblank", "is_cat", "is_id", "is_hdr",
         rec.alias("rec"), hdr.alias("hdr_any"),
         (F.col("nb_local") + F.col("nb_before")).alias("nb_ord"),
         (F.col("cat_local") + F.col("cat_before")).alias("cat_ord"))
     out = out.where(F.col("rec.line_no").isNotNull())
     return out.select(
-        "file", "line_no", "raw", "t", "nonblank", "is_cat", "is_id", "is_hdr",
+        "file", "line_no", "indented", "t", "nonblank", "is_cat", "is_id", "is_hdr",
         F.col("rec.line_no").alias("rec_start"), F.col("rec.cat").alias("cat_at_start"),
         "nb_ord", "cat_ord",
         F.when(F.col("hdr_any.line_no") >= F.col("rec.line_no"), F.col("hdr_any")).alias("hdr"))
@@ -133,7 +133,7 @@ def records(lines: DataFrame) -> DataFrame:
         return t.startswith(F.lit(label))
 
     review_tokens = tx.tokens(t)
-    bad_line = review_candidate(lines) & (~F.col("raw").startswith(F.lit("   ")) | (F.size(review_tokens) < 9))
+    bad_line = review_candidate(lines) & (~F.col("indented") | (F.size(review_tokens) < 9))
     return lines.groupBy(*_RECORD_KEY).agg(
         F.count(F.lit(1)).alias("line_count"),
         _first(F.col("is_id"), tx.after_label(t, "Id:")).alias("id_text"),
@@ -278,17 +278,20 @@ def review_line_rows(lines: DataFrame, recs_with_faults: DataFrame, block: int =
 def record_first_review_ids(recs_with_faults: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """Per valid live record: asin and the id of its first review line.
 
-    Review counts are summed per (file, block of record starts); a running total
-    over that small summary, plus a window bounded by the block, gives each
-    record's offset in file-name and line order.
+    Review counts are summed per (file, block of record starts) and per file.  A
+    record's id is the total of earlier files, plus that of earlier blocks of its
+    file, plus that of earlier records of its block.
     """
     recs = (valid_records(recs_with_faults).where(F.col("disc") == 0)
             .select(*_RECORD_KEY, "asin", F.greatest(F.coalesce(F.col("hdr.d"), F.lit(0)), F.lit(0)).alias("n"))
             .withColumn("_blk", F.floor(F.col("rec_start") / F.lit(block))))
     sizes = recs.groupBy("file", "_blk").agg(F.sum("n").alias("_n"))
-    # One row per block: the unpartitioned running total is over a small table.
-    before = Window.orderBy("file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("file", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # Only this running total is unpartitioned: it has one row per file.
+    earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (sizes.groupBy("file").agg(F.sum("_n").alias("_n"))
+             .select("file", F.coalesce(F.sum("_n").over(earlier_files), F.lit(0)).alias("_file_off")))
+    offsets = (sizes.select("file", "_blk", F.coalesce(F.sum("_n").over(_prefix_window("_blk")), F.lit(0)).alias("_off"))
+               .join(files, "file").select("file", "_blk", (F.col("_off") + F.col("_file_off")).alias("_off")))
     inside = Window.partitionBy("file", "_blk").orderBy("rec_start").rowsBetween(Window.unboundedPreceding, -1)
     return (recs.join(offsets, ["file", "_blk"])
             .select(*_RECORD_KEY, "asin",

@@ -444,3 +444,61 @@ r AS (SELECT product, count(*) AS n, sum(rating) AS s, count(rating) AS k FROM r
 SELECT u.category_id, count(*) AS product_count, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS review_count,
        sum(r.s) / sum(r.k) AS avg_rating
 FROM under u LEFT JOIN r ON r.product = u.asin GROUP BY u.category_id"""
+
+
+REVIEWER_COHORT_RETENTION_SQL = """
+WITH y AS (SELECT DISTINCT customer_id, year(review_date) AS y FROM reviews WHERE review_date IS NOT NULL),
+c AS (SELECT customer_id, min(y) AS cohort_year FROM y GROUP BY customer_id),
+s AS (SELECT cohort_year, count(*) AS cohort_size FROM c GROUP BY cohort_year)
+SELECT cohort_year, CAST(y - cohort_year AS INTEGER) AS years_since, count(*) AS active_customers, any_value(cohort_size) AS cohort_size,
+       count(*) / any_value(cohort_size) AS share
+FROM y JOIN c USING (customer_id) JOIN s USING (cohort_year) GROUP BY cohort_year, y"""
+
+
+def reviewer_cohort_retention(reviews: DataFrame) -> DataFrame:
+    """Customers by year of their first review, and how many of them write in each later year."""
+    years = (reviews.where(F.col("review_date").isNotNull())
+             .groupBy("customer_id").agg(F.collect_set(F.year("review_date")).alias("years")))
+    active = (years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+              .groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    # All of a cohort are active in its first year; the window holds one row per year.
+    size = F.max(F.when(F.col("years_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_year"))
+    return active.select("cohort_year", "years_since", "active_customers", size.alias("cohort_size"),
+                         (F.col("active_customers") / size).alias("share"))
+
+
+SIMILAR_LINK_SUPPORT_SQL = f"""
+WITH l AS (SELECT * FROM ({RESOLVE_SIMILAR_SQL}) WHERE product_asin <> similar_asin),
+r AS (SELECT DISTINCT product, customer_id FROM reviews),
+n AS (SELECT product, count(*) AS n FROM r GROUP BY product),
+b AS (SELECT product_asin, similar_asin, count(*) AS c FROM l JOIN r a ON a.product = product_asin
+      JOIN r t ON t.product = similar_asin AND t.customer_id = a.customer_id GROUP BY ALL)
+SELECT l.product_asin, l.similar_asin, coalesce(s.n, 0) AS source_reviewers, coalesce(t.n, 0) AS target_reviewers,
+       coalesce(b.c, 0) AS common_reviewers, coalesce(b.c, 0) / s.n AS share
+FROM l LEFT JOIN n s ON s.product = l.product_asin LEFT JOIN n t ON t.product = l.similar_asin
+LEFT JOIN b ON b.product_asin = l.product_asin AND b.similar_asin = l.similar_asin"""
+
+
+def similar_link_support(links: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per similar-product link, how many customers reviewed the one, the other and both.
+
+    Only the reviewers of a link's less reviewed product are listed and looked up at the
+    other, so a popular product that many others link to is never multiplied by its links.
+    """
+    reviewers = reviews.select("product", "customer_id").distinct()
+    sizes = reviewers.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    counted = (links.where(F.col("product_asin") != F.col("similar_asin"))
+               .join(sizes.select(F.col("product").alias("product_asin"), F.col("n").alias("source_reviewers")), "product_asin", "left")
+               .join(sizes.select(F.col("product").alias("similar_asin"), F.col("n").alias("target_reviewers")), "similar_asin", "left")
+               .fillna(0, ["source_reviewers", "target_reviewers"]))
+    from_source = F.col("source_reviewers") <= F.col("target_reviewers")
+    common = (counted.select("product_asin", "similar_asin",
+                             F.when(from_source, F.col("product_asin")).otherwise(F.col("similar_asin")).alias("product"),
+                             F.when(from_source, F.col("similar_asin")).otherwise(F.col("product_asin")).alias("other"))
+              .join(reviewers, "product")
+              .join(reviewers.select(F.col("product").alias("other"), "customer_id"), ["other", "customer_id"], "left_semi")
+              .groupBy("product_asin", "similar_asin").agg(F.count(F.lit(1)).alias("common_reviewers")))
+    return (counted.join(common, ["product_asin", "similar_asin"], "left").fillna(0, ["common_reviewers"])
+            .select("product_asin", "similar_asin", "source_reviewers", "target_reviewers", "common_reviewers",
+                    F.try_divide("common_reviewers", "source_reviewers").alias("share")))

@@ -7,6 +7,8 @@ global order.  Ordering words by (document frequency, word) puts rare words in
 the prefixes, so candidate pairs come from equi-joins on rare words instead of
 all pairs; candidates are then verified with the exact index.  Only pairs at or
 above t are returned, so the result is exact for that threshold.
+
+Titles with the same word set are searched as one; their pairs are added at the end.
 """
 
 from __future__ import annotations
@@ -22,13 +24,14 @@ WORD = r"[\p{L}\p{Nd}]+"
 def title_words(catalog: DataFrame, min_words: int = 5) -> DataFrame:
     words = F.array_distinct(F.transform(F.regexp_extract_all(F.col("title"), F.lit(WORD), F.lit(0)), F.lower))
     return (catalog.where(F.col("title").isNotNull())
-            .select("asin", words.alias("words"))
+            .select("asin", F.array_sort(words).alias("words"))
             .where(F.size("words") >= min_words))
 
 
 def title_near_duplicates(catalog: DataFrame, threshold: float = 0.9, min_words: int = 5) -> DataFrame:
     """Pairs asin_a < asin_b whose title word sets have Jaccard similarity >= ``threshold``."""
-    docs = title_words(catalog, min_words)
+    titles = title_words(catalog, min_words)
+    docs = titles.groupBy("words").agg(F.min("asin").alias("asin"))
     exploded = docs.select("asin", F.explode("words").alias("word"))
     freq = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     ranked = (exploded.join(freq, "word")
@@ -53,14 +56,21 @@ def title_near_duplicates(catalog: DataFrame, threshold: float = 0.9, min_words:
     scored = (candidates.join(wa, "asin_a").join(wb, "asin_b")
               .select("asin_a", "asin_b",
                       (inter / (F.size("wa") + F.size("wb") - inter)).cast("double").alias("similarity")))
-    return scored.where(F.col("similarity") >= F.lit(threshold) - F.lit(1e-12))
+    similar = scored.where(F.col("similarity") >= F.lit(threshold) - F.lit(1e-12))
+    same = docs.select(F.col("asin").alias("asin_a"), F.col("asin").alias("asin_b"), F.lit(1.0).alias("similarity"))
+    members = titles.join(docs.withColumnRenamed("asin", "first"), "words").select("first", "asin")
+    return (similar.unionByName(same)
+            .join(members.select(F.col("first").alias("asin_a"), F.col("asin").alias("a")), "asin_a")
+            .join(members.select(F.col("first").alias("asin_b"), F.col("asin").alias("b")), "asin_b")
+            .where((F.col("asin_a") != F.col("asin_b")) | (F.col("a") < F.col("b")))
+            .select(F.least("a", "b").alias("asin_a"), F.greatest("a", "b").alias("asin_b"), "similarity"))
 
 
 def brute_force_sql(threshold: float = 0.9) -> str:
     """DuckDB text comparing every pair; usable only on small inputs."""
     return f"""
 WITH {CATALOG_CTE_SQL}, w AS (
-  SELECT asin, list_distinct(regexp_extract_all(lower(title), '[\\p{{L}}\\p{{Nd}}]+')) AS words
+  SELECT asin, list_distinct(list_transform(regexp_extract_all(title, '[\\p{{L}}\\p{{Nd}}]+'), lambda x: lower(x))) AS words
   FROM catalog WHERE title IS NOT NULL),
 d AS (SELECT * FROM w WHERE len(words) >= 5),
 p AS (SELECT a.asin AS asin_a, b.asin AS asin_b,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,8 +38,12 @@ def dashboard(products: DataFrame, reviews: DataFrame, similar_raw: DataFrame, c
     }
 
 
-def dashboard_sizes(results: dict[str, DataFrame]) -> DataFrame:
-    """One row per report with the rows it returns."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
-             for name, df in results.items()]
+def deliver(results: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write every report to its own folder; returns one row per report with the rows written."""
+    parts = []
+    for name, df in results.items():
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        parts.append(df.sparkSession.read.schema(df.schema).parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+                     .select(F.lit(name).alias("report"), "row_count"))
     return reduce(DataFrame.unionByName, parts)

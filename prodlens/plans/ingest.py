@@ -20,6 +20,7 @@ from prodlens.operators import categories as catg
 from prodlens.operators import dump as dp
 from prodlens.operators import integrity as integ
 from prodlens.operators import reports as rep
+from prodlens.sources.dump_text import read_dump_text
 
 TABLE_ORDER = ["products", "reviews", "similar_raw", "categories_names", "categories_products",
                "categories_relations", "similar_products"]
@@ -72,13 +73,16 @@ def build_catalog(parsed: dp.ParsedDump, lenient: bool = True) -> Catalog:
 
 
 def violations(parsed: dp.ParsedDump, catalog: Catalog) -> DataFrame:
-    """Key and reference violations of the relations a load would write."""
+    """Key, reference and domain violations of the relations a load would write."""
     paths = parsed.category_paths()
     keys = integ.check_primary_keys(catalog.products, catalog.reviews, catalog.similar_raw, paths)
     refs = integ.check_foreign_keys(catalog.products, catalog.reviews, catalog.similar_raw, paths)
+    limits = integ.check_domains(catalog.products, catalog.reviews, catalog.similar_raw, paths)
     return (keys.select(F.col("relation").alias("check"), F.col("key_text").alias("value"), "occurrences")
             .unionByName(refs.select(F.col("reference").alias("check"), F.col("missing_value").alias("value"),
-                                     "occurrences")))
+                                     "occurrences"))
+            .unionByName(limits.select(F.col("column_name").alias("check"), F.lit(None).cast("string").alias("value"),
+                                       F.col("violations").alias("occurrences"))))
 
 
 def register_views(spark: SparkSession, catalog: Catalog) -> None:
@@ -99,15 +103,18 @@ def read_catalog(spark: SparkSession, out_dir: str) -> Catalog:
 def ingest(spark: SparkSession, meta_lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Parse, validate, quarantine and write a catalog; returns rows written per table.
 
-    Strict mode writes nothing and raises :class:`IntegrityError` when a key or
-    reference check finds a row; lenient mode keeps the first record per product
-    key and one row per repeated link.
+    Strict mode writes nothing and raises :class:`IntegrityError` when a key, reference
+    or domain check finds a row; lenient mode keeps the first record per product key and
+    one row per repeated link, and writes what the checks find to ``_violations``.
     """
     parsed = dp.ParsedDump(meta_lines).persist()
     try:
         catalog = build_catalog(parsed, lenient=not strict)
-        if strict and not violations(parsed, catalog).isEmpty():
-            raise IntegrityError("key or reference violations found; nothing written")
+        found = violations(parsed, catalog)
+        if not strict:
+            found.write.mode("overwrite").parquet(os.path.join(out_dir, "_violations"))
+        elif not found.isEmpty():
+            raise IntegrityError("key, reference or domain violations found; nothing written")
         parsed.malformed_records().write.mode("overwrite").parquet(os.path.join(out_dir, "_quarantine"))
         for name, df in catalog.tables().items():
             # Review rows clustered by product: lookups by product skip row groups.
@@ -124,3 +131,19 @@ def ingest(spark: SparkSession, meta_lines: DataFrame, out_dir: str, strict: boo
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def loaded_products(catalog: Catalog) -> DataFrame:
+    """Each loaded product with its number of similar links, leaf categories and reviews."""
+    counts = [("similar_links", catalog.similar_raw, "product_asin"),
+              ("leaf_categories", catalog.categories_products, "asin"), ("review_rows", catalog.reviews, "product")]
+    out = catalog.products
+    for name, df, key in counts:
+        out = out.join(df.groupBy(F.col(key).alias("asin")).agg(F.count(F.lit(1)).alias(name)), "asin", "left")
+    return out.select(*cat.PRODUCT_COLUMNS, *[F.coalesce(name, F.lit(0)).alias(name) for name, _, _ in counts])
+
+
+def ingest_text(spark: SparkSession, paths: str | list[str], out_dir: str) -> DataFrame:
+    """Load dump text files, plain or gzip, into the catalog; returns :func:`loaded_products`."""
+    ingest(spark, read_dump_text(spark, paths), out_dir)
+    return loaded_products(read_catalog(spark, out_dir))

@@ -14,6 +14,7 @@ INPUT_TABLES = {
     "similar_raw": schemas.SIMILAR_RAW,
     "category_paths": schemas.CATEGORY_PATHS,
     "meta_lines": schemas.META_LINES,
+    "meta_lines_later": schemas.META_LINES,
 }
 
 
@@ -55,3 +56,7 @@ class Tables:
     @property
     def meta_lines(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "meta_lines")
+
+    @property
+    def meta_lines_later(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "meta_lines_later")

@@ -51,6 +51,9 @@ CASES = [
     ("approx_votes_quantiles_per_group", rv.VOTES_QUANTILES_PER_GROUP_SQL),
     ("approx_heavy_reviewers", rv.HEAVY_REVIEWERS_SQL),
     ("category_rollup_reviews", rv.CATEGORY_ROLLUP_REVIEWS_SQL),
+    ("category_path_depth_profile", catg.CATEGORY_PATH_DEPTH_PROFILE_SQL),
+    ("reviewer_cohort_retention", rv.REVIEWER_COHORT_RETENTION_SQL),
+    ("similar_link_support", rv.SIMILAR_LINK_SUPPORT_SQL),
     ("check_primary_keys", integ.CHECK_PRIMARY_KEYS_SQL), ("check_foreign_keys", integ.CHECK_FOREIGN_KEYS_SQL),
     ("check_domains", integ.CHECK_DOMAINS_SQL),
     ("reciprocal_similar_pairs", gr.RECIPROCAL_SIMILAR_PAIRS_SQL), ("two_hop_similar", gr.TWO_HOP_SIMILAR_SQL),
