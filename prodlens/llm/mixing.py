@@ -68,8 +68,6 @@ def mixed(docs: DataFrame, weights: tuple = WEIGHTS, most_copies: int = MOST_COP
     starts = blocks.select("source", "size_class", "slot", F.coalesce(F.sum("documents").over(earlier), F.lit(0)).alias("start"))
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_copies)
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most_copies)))).otherwise(1.0)
-    steps = 1 << 20
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(steps)) / float(steps)
     starts = starts.select(F.col("source").alias("in_source"), F.col("size_class").alias("in_class"), F.col("slot").alias("in_slot"), "start")
     plan = starts.join(targets.withColumn("rate", rate), F.expr("in_source <=> source")).drop("source")
     place = Window.partitionBy("source", "size_class", "slot").orderBy("size", "doc_id")

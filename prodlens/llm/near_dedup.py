@@ -19,7 +19,8 @@ in the same group are not compared again, so a group of n copies costs about n p
 A chain too large for a task is cut into blocks, and every two blocks meet.
 
 A text with fewer words than a shingle needs is one shingle; one without words, or null,
-has no set and links with nothing.  Repeated rows and equal sets form a group.
+has no set and links with nothing.  Repeated rows and equal sets form a group.  Rows with
+a null or repeated id count as documents of their own, and a null id comes last in a group.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prodlens.llm.tables import read_corpus, small_batches, stored
+from prodlens.llm.tables import carry, read_corpus, small_batches, stored, uncarry, with_given_ids, with_own_ids
 from prodlens.llm.words import lists, mix, parts, split_words
 from prodlens.operators.graph import connected_components
 
@@ -190,6 +191,12 @@ def near_groups(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILAR
     ``component_id`` is the least ``doc_id`` reachable over links.  ``most_shingles``
     bounds what one block of a chain brings into a task.
     """
+    rows, names = with_own_ids(docs.select("doc_id", "text"))
+    return with_given_ids(_groups(rows, width, similarity, most_shingles), names, "doc_id", "component_id")
+
+
+def _groups(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY, most_shingles: int = MOST_SHINGLES) -> DataFrame:
+    """:func:`near_groups` of documents whose ids are neither null nor repeated."""
     docs = docs.select("doc_id", "text")
     small_batches(docs.sparkSession)
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -230,9 +237,10 @@ def near_groups(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILAR
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents with the least ``doc_id`` of their group, with all their columns."""
-    extra = near_groups(docs, **options).where("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """The document with the least ``doc_id`` of each group, with all its columns."""
+    rows, names = with_own_ids(carry(docs, "doc_id", "text"))
+    extra = _groups(rows, **options).where("component_id <> doc_id").select("doc_id")
+    return uncarry(with_given_ids(rows.join(extra, "doc_id", "left_anti"), names, "doc_id"), docs, "doc_id", "text")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

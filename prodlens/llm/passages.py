@@ -15,7 +15,8 @@ position is the neighbour before (an earlier match, the longest previous factor
 surroundings, such as a passage that much of the corpus quotes, would not fit in one task;
 its strings are counted one by one across the cluster.
 
-Null texts are empty.  Documents shorter than ``length`` stay as they are.
+Null texts are empty.  Documents shorter than ``length`` stay as they are.  Rows with a null or
+repeated id count as documents of their own.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodlens.llm.tables import read_corpus, small_batches, stored
+from prodlens.llm.tables import read_corpus, small_batches, stored, with_given_ids, with_own_ids
 from prodlens.llm.words import EXACT, hash_ranges, mix, parts, text_bytes
 
 LENGTH = 400
@@ -193,7 +194,7 @@ def _single_strings(length: int):
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, most_around: int = MOST_AROUND) -> DataFrame:
-    """``doc_id, begin, end``: bytes to remove; spans of one document may overlap."""
+    """``doc_id, begin, end``: bytes to remove; spans of one document may overlap.  Ids must be clear."""
     small_batches(docs.sparkSession)
     span = "doc_id bigint, begin bigint, end bigint"
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") >= length)
@@ -254,9 +255,11 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
     """``doc_id, n_bytes, kept, removed``: what stays of each text, as bytes, and the spans that go."""
+    docs, names = with_own_ids(docs.select("doc_id", "text"))
     spans = repeated_spans(docs, length, keep_first).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    cleaned = docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _without, "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<begin:bigint,end:bigint>>")
+    return with_given_ids(cleaned, names, "doc_id")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

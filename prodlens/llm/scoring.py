@@ -14,7 +14,8 @@ The corpus is counted whole.  Frequent words, those with more than one in
 meet their counts in a join.
 
 Words are lower-cased (A-Z) runs of anything but white space, and each text ends in one
-more token.  A null or empty text has only that token.  Training texts are those whose
+more token.  A null or empty text has only that token.  Rows with a null or repeated id are
+scored, and learnt from, one by one.  Training texts are those whose
 ``held_out`` is false.
 """
 
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlens.llm.pieces import Lattice, Vocabulary, load_vocabulary
-from prodlens.llm.tables import read_corpus, small_batches, stored
+from prodlens.llm.tables import read_corpus, small_batches, stored, with_given_ids, with_own_ids
 from prodlens.llm.words import parts, split_words
 
 FREQUENT = 1 << 16
@@ -126,6 +127,7 @@ def scored(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for ``docs`` with
     ``doc_id, text, lang, held_out``."""
     small_batches(docs.sparkSession)
+    docs, names = with_own_ids(docs.select("doc_id", "text", "lang", "held_out"))
     common = [r.lang for r in docs.where("NOT held_out AND lang IS NOT NULL").groupBy("lang").count()
               .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
     languages = len(common) + 1
@@ -215,10 +217,11 @@ def scored(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     both = texts.mapInArrow(facts, "doc_id bigint, n_tokens bigint, frequent_known bigint, frequent_base double, frequent_score double") \
         .join(rare, "doc_id", "left")
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return both.select(
+    found = both.select(
         "doc_id", "n_tokens", (F.col("frequent_known") + zero("rare_known")).alias("n_known"),
         F.lit(totals.tokens).cast("long").alias("train_tokens"), (F.col("frequent_base") + zero("rare_base")).alias("base_score"),
         ((F.col("frequent_score") + zero("rare_score")) / float(np.log(10))).alias("score"))
+    return with_given_ids(found, names, "doc_id")
 
 
 def text_probabilities(spark: SparkSession, tables_dir: str, vocabulary_file: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ partial score per slice.
 3. Their missing partial scores are added, and the best ``k`` remain.
 
 Queries and candidates meet as blocks of bounded size, each query block with each
-candidate block.  Vectors that are null, or hold a null or non-finite component, take no
+candidate block.  Vectors that are null, hold a null or non-finite component, or have no id, take no
 part; vectors only meet those of the same length; repeated rows count once.
 """
 
@@ -37,7 +37,7 @@ _PAIR = "query_id bigint, vec_id bigint, score bigint"
 def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id, vector`` with each component as floor(scale * x)."""
     fine = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
-    return vectors.where(F.col("embedding").isNotNull() & fine).select(
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fine).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector")).distinct()
 
 
@@ -59,7 +59,8 @@ def _meet(queries: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _matrix(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids, vectors = rows.field("vec_id").to_numpy(zero_copy_only=False), rows.field("vector")
-    values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    values = values.reshape(len(ids), len(values) // max(len(ids), 1))
     # Products of integers up to 2 ** 53 are exact, and quick, as floating point numbers.
     small = values.size == 0 or np.abs(values).max().astype(float) ** 2 * values.shape[1] < 2 ** 53
     return ids, values.astype(float) if small else values

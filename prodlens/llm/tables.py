@@ -51,6 +51,28 @@ def uncarry(df: DataFrame, like: DataFrame, *used: str) -> DataFrame:
     return df.select(*[F.col(c) if c in used else F.col("rest").getField(c).alias(c) for c in like.columns])
 
 
+def with_own_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``docs`` with a ``doc_id`` that is neither null nor repeated, and what it stands for.
+
+    Mostly the ids are so already, and there is no second table.  Otherwise the rows are written
+    with new numbers in the order of their ids, null last, and the table lists ``number, named``.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times")).where("doc_id IS NULL OR times > 1")
+    if unclear.isEmpty():
+        return docs, None
+    rows = docs.withColumn("named", F.col("doc_id")).orderBy(F.col("doc_id").asc_nulls_last())
+    rows = stored(rows.withColumn("doc_id", F.monotonically_increasing_id()), "numbered_rows")
+    return rows.drop("named"), rows.select(F.col("doc_id").alias("number"), "named")
+
+
+def with_given_ids(found: DataFrame, names: DataFrame | None, *columns: str) -> DataFrame:
+    """Undo :func:`with_own_ids` in ``columns`` of a result."""
+    order = found.columns
+    for c in columns if names is not None else ():
+        found = found.join(names, F.col(c) == F.col("number")).drop(c, "number").withColumnRenamed("named", c)
+    return found.select(order)
+
+
 def whole_text(text: str | Column = "text") -> Column:
     """The text, a null one as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

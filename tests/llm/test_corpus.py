@@ -20,7 +20,7 @@ DOCS = "doc_id bigint, text string, lang string, source string, size int"
 
 def documents(spark, rows):
     """Rows of id and text; the extra column has a name that operators use themselves."""
-    return spark.createDataFrame([(i, t, ("en", None)[i % 7 == 0], (None, "a", "b")[i % 3], 7) for i, t in rows], DOCS)
+    return spark.createDataFrame([(i, t, ("en", None)[(i or 0) % 7 == 0], (None, "a", "b")[(i or 0) % 3], 7) for i, t in rows], DOCS)
 
 
 def sentences(seed, n, words=40):
@@ -219,6 +219,24 @@ def test_url_rules(spark):
     assert len(got) == 13 and got[0].host == "a.example.org" and got[0].path == "/es/x" and got[5].host == ""
 
 
+def test_null_and_repeated_ids(spark):
+    """Each row counts for itself, under the id it came with."""
+    long = sentences(11, 1, 150)[0]
+    docs = documents(spark, [(1, long), (1, long), (None, long), (None, None), (3, "two words"), (3, long + " more"), (4, "two")])
+    left = passages.without_repeats(docs, keep_first=False).select("doc_id", F.length("kept")).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, 0), (1, 0), (None, 0), (None, 0), (3, 9), (3, 5), (4, 3)])
+    groups = [(r.doc_id, r.component_id) for r in near_dedup.near_groups(docs).collect()]
+    assert Counter(groups) == Counter([(1, 1), (1, 1), (None, 1), (None, None), (3, 3), (3, 1), (4, 4)])
+    stays = near_dedup.without_near_duplicates(docs)
+    assert Counter(r.doc_id for r in stays.collect()) == Counter([1, None, 3, 4]) and stays.columns == docs.columns
+    scores = scoring.scored(docs.withColumn("held_out", F.lit(False)), load_vocabulary()).collect()
+    assert sorted(r.n_tokens for r in scores) == [1, 2, 3, 151, 151, 151, 152]
+    assert len({r.score for r in scores if r.n_tokens == 151}) == 1
+    vectors = spark.createDataFrame([(0, [1.0]), (None, [9.0]), (1, [2.0]), (1, [2.0]), (2, []), (3, [])], "vec_id bigint, embedding array<double>")
+    whole = search.whole_vectors(vectors)
+    assert sorted(map(tuple, search.nearest(whole.where("vec_id IN (0, 2)"), whole).collect())) == [(0, 1, 1, 2 * 256 ** 2), (2, 1, 3, 0)]
+
+
 def test_empty_tables(nothing):
     assert exact_dedup.duplicate_groups(nothing).count() == exact_dedup.distinct_documents(nothing).count() == 0
     assert mixing.mixed_documents(nothing).count() == near_dedup.near_groups(nothing).count() == 0
