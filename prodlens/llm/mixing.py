@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prodlens.llm.tables import WORD, carry, read_corpus, uncarry, whole_text
+from prodlens.llm.tables import WORD, carry, read_corpus, stored, uncarry, whole_text, with_given_ids, with_own_ids
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
@@ -89,10 +89,15 @@ def mixed(docs: DataFrame, weights: tuple = WEIGHTS, most_copies: int = MOST_COP
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each document as many times as the sampling emits it."""
-    rows = mixed(carry(docs, "doc_id", "text", "source").withColumn("size", word_count()), **options)
-    emitted = rows.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return uncarry(emitted, docs, "doc_id", "text", "source")
+    """The mix itself: each document as many times as the sampling emits it.
+
+    The sampling sees sizes only; texts are read once for their words and move once, to meet their copies.
+    """
+    rows, names = with_own_ids(carry(docs, "doc_id", "text", "source"))
+    sizes = stored(rows.select("doc_id", "source", word_count().alias("size")), "document_sizes")
+    copies = mixed(sizes, **options).where("copies > 0").select("doc_id", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copies"))
+    emitted = rows.join(copies, "doc_id").withColumn("copy", F.explode("copies"))
+    return uncarry(with_given_ids(emitted, names, "doc_id"), docs, "doc_id", "text", "source")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,14 @@ def test_mix_targets_stop_at_the_limit(spark):
     assert got == pytest.approx({"a": 970, "b": 30, None: 15})
 
 
+def test_mix_emits_whole_rows(spark, odd):
+    """Rows with repeated ids come as often as the sampling says, with their own text."""
+    mix = mixing.mixed_documents(odd)
+    want = mixing.mixed(odd.drop("size").withColumn("size", mixing.word_count())).where("copies > 0")
+    assert mix.columns == odd.columns and {r.source for r in mix.collect()} == {r.source for r in want.collect()}
+    assert mix.select("doc_id", "text").distinct().exceptAll(odd.select("doc_id", "text").distinct()).count() == 0
+
+
 def test_rebalancing_evens_shards():
     draw = random.Random(2)
     size = {s: draw.randrange(1, 900) for s in range(2000)}
