@@ -3,6 +3,9 @@
 import datetime
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from prodlens import jobs, schemas
 from prodlens.operators import catalog as cat
 from prodlens.operators import learning as learn
@@ -42,6 +45,23 @@ def test_recommender_excludes_seen_and_stays_near_baseline(spark, data_root):
     assert scores["rmse"] < scores["baseline_rmse"] * 1.05
 
 
+@pytest.mark.parametrize("at_once", [100, 4096])
+def test_recommendations_equal_a_full_ranking(spark, data_root, at_once):
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    catalog = cat.catalog_products(t.products)
+    _, items, data = learn._indexed(learn._ratings(t.reviews, catalog), catalog)
+    model = learn.BiasedFactors(max_iter=3).fit(data)
+    seen = data.select("user", "item")
+    best = model.best_unseen(seen, items.select("item"), 10, at_once).where("user < 200")
+    pairs = spark.range(200).selectExpr("int(id) AS user").crossJoin(items.select("item")).join(seen, ["user", "item"], "left_anti")
+    full = model.predict(pairs).groupBy("user").agg(F.slice(F.sort_array(F.collect_list("prediction"), False), 1, 10).alias("p"))
+    want = {r.user: r.p for r in full.collect()}
+    got = {r.user: r.p for r in best.groupBy("user").agg(F.sort_array(F.collect_list("prediction"), False).alias("p")).collect()}
+    assert len(want) == 200 and got.keys() == want.keys()
+    assert all(got[u] == pytest.approx(want[u], abs=1e-5) for u in want)
+    assert best.join(seen, ["user", "item"]).isEmpty()
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
