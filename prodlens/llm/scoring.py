@@ -7,7 +7,8 @@ them.  On top of that base lie the words' own counts, overall and per language:
 has the share of what was seen, and the base the share that new words had while
 learning.  In a text, a word that came once is likely to come again; each
 distinct word is drawn from an urn that returns it with a copy, averaged over a few urn sizes.
-The language is the one that explains the text's frequent words best.
+The language is the one that explains all words of the text best; every language of the
+training texts has counts of its own, and so have the texts without one.
 
 The corpus is counted whole.  Frequent words, those with more than one in
 ``FREQUENT`` tokens and so fewer than that in number, travel with the job; all others
@@ -26,38 +27,47 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlens.llm.pieces import Lattice, Vocabulary, load_vocabulary
 from prodlens.llm.tables import read_corpus, small_batches, stored, with_given_ids, with_own_ids
-from prodlens.llm.words import parts, split_words
+from prodlens.llm.words import lists, parts, split_words
 
 FREQUENT = 1 << 16
 URNS = (100.0, 1_000.0, 10_000.0)
-LANGUAGES = 7
 READ_AT_ONCE = 20_000
 
 
 @dataclass
 class Totals:
-    """Tokens and distinct tokens, overall and per language, and training texts per language."""
+    """Tokens and distinct tokens, overall and per language."""
 
     tokens: int
     distinct: int
     by_language: np.ndarray
     distinct_by_language: np.ndarray
-    texts: np.ndarray
 
     def base(self, count):
         """log10 probability of a token by its count alone."""
         return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
 
-    def natural_logs(self, counts: np.ndarray, likelihood: np.ndarray) -> np.ndarray:
-        """Log probability of words (rows) in each language (columns)."""
-        overall = (counts.sum(1) + self.distinct * np.exp(likelihood)) / max(self.tokens + self.distinct, 1)
+    # A word's log probability in a language is overall() + shift() + gain(), and a word that the
+    # language lacks gains nothing: only the languages that have a word are kept with it.
+
+    def overall(self, times, likelihood):
+        """Log probability of words in the whole corpus."""
+        return np.log(np.maximum((times + self.distinct * np.exp(likelihood)) / max(self.tokens + self.distinct, 1), 1e-300))
+
+    def shift(self) -> np.ndarray:
+        """What each language leaves to words that are new in it."""
         new = self.distinct_by_language + 1
-        return np.log(np.maximum((counts + new * overall[:, None]) / (self.by_language + new), 1e-300))
+        return np.log(new / (self.by_language + new))
+
+    def gain(self, count, language, overall):
+        """What a word's ``count`` in a language adds."""
+        return np.log1p(count / ((self.distinct_by_language[language] + 1) * np.exp(overall)))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -81,18 +91,23 @@ def word_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return text[cut], hashes[cut], np.diff(np.append(cut, len(text))), order[cut]
 
 
-def _count_words(languages: int):
-    """Words of a batch with their training counts per language."""
+def _count_words(names: list[str | None]):
+    """Words of a batch with their training counts, a row per language; words of held-out texts alone have one row and count 0."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
             words = split_words(batch.column("text"))
             known, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            language = batch.column("language").to_numpy()
-            train = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            counts = [np.bincount(which, (train & (language == k))[words.text], len(known)).astype(np.int64) for k in range(languages)]
+            language = pc.index_in(batch.column("lang"), value_set=pa.array(names, pa.string())).fill_null(0).to_numpy(zero_copy_only=False)
+            train = ~batch.column("held_out").to_numpy(zero_copy_only=False)[words.text]
+            pairs, times = np.unique(which[train] * len(names) + language[words.text[train]], return_counts=True)
+            word, spoken = np.divmod(pairs, len(names))
+            unseen = np.setdiff1d(np.arange(len(known)), word)
             text = [words.data[words.starts[i]:words.ends[i]].tobytes().lower().decode() for i in first]
-            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(text, pa.string()), *map(pa.array, counts)],
-                                             ["hash", "word", *(f"n{k}" for k in range(languages))])
+            word, none = np.concatenate([word, unseen]).astype(np.int64), np.zeros(len(unseen), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(known.view(np.int64)[word]), pa.array(text, pa.string()).take(pa.array(word)),
+                 pa.array(np.concatenate([spoken, none]).astype(np.int32)), pa.array(np.concatenate([times, none]).astype(np.int64))],
+                ["hash", "word", "language", "n"])
     return rows
 
 
@@ -128,99 +143,110 @@ def scored(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``doc_id, text, lang, held_out``."""
     small_batches(docs.sparkSession)
     docs, names = with_own_ids(docs.select("doc_id", "text", "lang", "held_out"))
-    common = [r.lang for r in docs.where("NOT held_out AND lang IS NOT NULL").groupBy("lang").count()
-              .orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    languages = len(common) + 1
-    number: Column = F.lit(len(common))
-    for k, name in enumerate(common):
-        number = F.when(F.col("lang") == name, k).otherwise(number)
-    docs = docs.select("doc_id", "text", F.coalesce(number, F.lit(len(common))).alias("language"), "held_out")
-
-    counted = [f"n{k}" for k in range(languages)]
-    columns = ", ".join(f"{c} bigint" for c in counted)
-    words = stored(docs.mapInArrow(_count_words(languages), f"hash bigint, word string, {columns}")
-                   .groupBy("hash").agg(F.min("word").alias("word"), *[F.sum(c).alias(c) for c in counted]), "word_counts")
-    seen = words.where(" + ".join(counted) + " > 0")
-    texts = {r.language: r["count"] for r in docs.where("NOT held_out").groupBy("language").count().collect()}
-    ends = np.array([texts.get(k, 0) for k in range(languages)])
-    sums = seen.agg(F.count(F.lit(1)).alias("distinct"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted],
-                    *[F.count(F.when(F.col(c) > 0, 1)).alias(f"distinct_{c}") for c in counted]).first()
-    by_language = np.array([sums[c] for c in counted]) + ends
-    totals = Totals(int(by_language.sum()), sums["distinct"] + int(ends.any()), by_language,
-                    np.array([sums[f"distinct_{c}"] for c in counted]) + (ends > 0), ends)
+    texts = docs.where("NOT held_out").groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()  # one row per language
+    names_of = [r.lang for r in texts] or [None]
+    ends = np.array([r["count"] for r in texts] or [0])
+    languages = len(names_of)
+
+    words = stored(docs.mapInArrow(_count_words(names_of), "hash bigint, word string, language int, n bigint")
+                   .groupBy("hash", "language").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
+                   .groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("times"),
+                                        F.collect_list(F.when(F.col("n") > 0, F.struct("language", "n"))).alias("counts")), "word_counts")
+    seen = words.where("times > 0")
+    by_language, distinct_by_language = ends.copy(), (ends > 0).astype(np.int64)
+    for row in seen.select(F.inline("counts")).groupBy("language").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).collect():
+        by_language[row.language] += row.n
+        distinct_by_language[row.language] += row.distinct
+    totals = Totals(int(by_language.sum()), seen.count() + int(ends.any()), by_language, distinct_by_language)
     fitted = fitted_pieces(seen, vocabulary)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(fitted)
         for part in _lattices(batches, lattice):
-            counts = np.column_stack([part.column(c).to_numpy() for c in counted])
-            logs = totals.natural_logs(counts, lattice.likelihood()).astype(np.float32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("hash"), pa.array(counts.sum(1)), pa.FixedSizeListArray.from_arrays(pa.array(logs.ravel()), languages).cast(pa.list_(pa.float32()))],
-                ["hash", "times", "logs"])
-
-    weighed = stored(words.mapInArrow(weigh, "hash bigint, times bigint, logs array<float>"), "word_weights")
+            overall = totals.overall(part.column("times").to_numpy(), lattice.likelihood())
+            counts = part.column("counts")
+            size, each = counts.value_lengths().to_numpy(), counts.flatten()
+            language = each.field("language").to_numpy()
+            gains = totals.gain(each.field("n").to_numpy(), language, np.repeat(overall, size)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([part.column("hash"), part.column("times"), pa.array(overall), lists(language, size), lists(gains, size)],
+                                             ["hash", "times", "overall", "languages", "gains"])
+
+    weighed = stored(words.mapInArrow(weigh, "hash bigint, times bigint, overall double, languages array<int>, gains array<float>"), "word_weights")
     often = weighed.where(F.col("times") > totals.tokens / FREQUENT)
     rows = often.orderBy("hash").toPandas()  # fewer than FREQUENT rows
-    known = rows.hash.to_numpy(np.int64)
-    times = rows.times.to_numpy(np.int64)
-    logs = np.array(rows.logs.to_list(), float).reshape(-1, languages)
-    end_logs = totals.natural_logs(ends[None, :], np.zeros(1))[0]
+    known, times, overall = rows.hash.to_numpy(np.int64), rows.times.to_numpy(np.int64), rows.overall.to_numpy(float)
+    sizes = np.array([len(x) for x in rows.languages], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    spoken = np.concatenate([np.zeros(0, np.int32), *rows.languages])
+    gains = np.concatenate([np.zeros(0, np.float32), *rows.gains])
+    shift = totals.shift()
+    end = totals.overall(ends.sum(), 0.0)
+    end_logs = end + shift + totals.gain(ends, np.arange(languages), end)
     prior = np.log((ends + 1) / (ends + 1).sum())
 
-    def summaries(texts: pa.Array):
-        """Per text what its frequent words and its end add, and its other words."""
-        n = len(texts)
+    def frequent(texts: pa.Array):
+        """Each text's distinct words, and where the frequent ones stand in ``known``."""
         text, hashes, count, _ = word_counts(texts)
         hashes = hashes.view(np.int64)
         at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-        hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-        inside, which, c = text[hit], at[hit], count[hit]
-        likely = np.column_stack([np.bincount(inside, c * logs[which, k], n) for k in range(languages)]) + prior
-        language = likely.argmax(1)
-        p = np.exp(logs[which, language[inside]])
-        urns = []
-        for size in URNS:
-            drawn = np.where(c == 1, np.log(size * p), log_gamma(size * p + c) - log_gamma(size * p))
-            urns.append(np.bincount(inside, drawn, n) + np.log(size) + end_logs[language])
-        rare = ~hit
-        base = np.bincount(inside, c * totals.base(times[which]), n) + totals.base(ends.sum())
-        n_known = np.bincount(inside, c, n) + int(ends.any())
-        # Rare words: only the weight of the first draw is still open.
-        distinct, repeats = np.bincount(text[rare], minlength=n), np.bincount(text[rare], log_gamma(count[rare].astype(float)), n)
-        tokens = np.bincount(text, count, n) + 1
-        urns = [u + distinct * np.log(s) + repeats + log_gamma(np.full(n, s)) - log_gamma(s + tokens) for u, s in zip(urns, URNS)]
-        return language, urns, base, n_known, tokens, (text[rare], hashes[rare], count[rare])
+        return text, hashes, count, at, known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
 
-    def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
-            language, urns, base, n_known, tokens, _ = summaries(batch.column("text"))
-            top = np.max(urns, axis=0)
-            score = top + np.log(np.mean(np.exp(np.array(urns) - top), axis=0)) + prior[language]
+            text, hashes, count, _, hit = frequent(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(x.astype(np.int64)) for x in (tokens, n_known)), pa.array(base), pa.array(score)],
-                ["doc_id", "n_tokens", "frequent_known", "frequent_base", "frequent_score"])
+                [batch.column("doc_id").take(pa.array(text[~hit])), pa.array(hashes[~hit]), pa.array(count[~hit].astype(np.int32))],
+                ["doc_id", "hash", "count"])
 
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
-            language, *_, (text, hashes, count) = summaries(batch.column("text"))
+            n = batch.num_rows
+            text, _, count, at, hit = frequent(batch.column("text"))
+            inside, which, c, rare = text[hit], at[hit], count[hit], ~hit
+            distinct, repeats = np.bincount(text[rare], minlength=n), np.bincount(text[rare], log_gamma(count[rare].astype(float)), n)
+            # Each frequent word once per language that has it.
+            size = sizes[which]
+            word = np.repeat(np.arange(len(which)), size)
+            entry = np.arange(len(word)) + np.repeat(begins[which] - (np.cumsum(size) - size), size)
+            # Of a rare word only the first draw depends on the language.
+            size = batch.column("languages").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            rare_place = np.repeat(np.arange(n), size) * languages + batch.column("languages").flatten().to_numpy()
+            rare_gain = np.bincount(rare_place, batch.column("gains").flatten().to_numpy(), n * languages).reshape(n, languages)
+            gained = np.bincount(inside[word] * languages + spoken[entry], c[word] * gains[entry], n * languages).reshape(n, languages)
+            drawn = np.bincount(inside, c, n) + distinct
+            language = (gained + rare_gain + drawn[:, None] * shift + prior).argmax(1)
+
+            own = spoken[entry] == language[inside[word]]
+            logs = overall[which] + shift[language[inside]]
+            logs[word[own]] += gains[entry[own]]
+            p = np.exp(logs)
+            tokens = np.bincount(text, count, n) + 1
+            urns = []
+            for s in URNS:
+                again = np.where(c == 1, np.log(s * p), log_gamma(s * p + c) - log_gamma(s * p))
+                urns.append(np.bincount(inside, again, n) + np.log(s) + end_logs[language]
+                            + distinct * np.log(s) + repeats + log_gamma(np.full(n, s)) - log_gamma(s + tokens))
+            top = np.max(urns, axis=0)
+            score = top + np.log(np.mean(np.exp(np.array(urns) - top), axis=0)) + prior[language]
+            score += batch.column("rare_overall").to_numpy() + distinct * shift[language] + rare_gain[np.arange(n), language]
+            base = np.bincount(inside, c * totals.base(times[which]), n) + totals.base(ends.sum()) + batch.column("rare_base").to_numpy()
+            n_known = np.bincount(inside, c, n).astype(np.int64) + int(ends.any()) + batch.column("rare_known").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(hashes), pa.array(count.astype(np.int32)), pa.array(language[text].astype(np.int32))],
-                ["doc_id", "hash", "count", "language"])
+                [batch.column("doc_id"), pa.array(tokens.astype(np.int64)), pa.array(n_known), pa.array(np.full(n, totals.tokens)),
+                 pa.array(base), pa.array(score / np.log(10))],
+                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     texts = docs.select("doc_id", "text")
     base = F.log10((F.col("times") + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1)))
-    rare = texts.mapInArrow(others, "doc_id bigint, hash bigint, count int, language int") \
+    rare = texts.mapInArrow(others, "doc_id bigint, hash bigint, count int") \
         .join(weighed.where(F.col("times") <= totals.tokens / FREQUENT), "hash").groupBy("doc_id").agg(
             F.sum(F.when(F.col("times") > 0, F.col("count")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("count") * base).alias("rare_base"), F.sum(F.col("logs")[F.col("language")].cast("double")).alias("rare_score"))
-    both = texts.mapInArrow(facts, "doc_id bigint, n_tokens bigint, frequent_known bigint, frequent_base double, frequent_score double") \
-        .join(rare, "doc_id", "left")
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    found = both.select(
-        "doc_id", "n_tokens", (F.col("frequent_known") + zero("rare_known")).alias("n_known"),
-        F.lit(totals.tokens).cast("long").alias("train_tokens"), (F.col("frequent_base") + zero("rare_base")).alias("base_score"),
-        ((F.col("frequent_score") + zero("rare_score")) / float(np.log(10))).alias("score"))
+            F.sum(F.col("count") * base).alias("rare_base"), F.sum("overall").alias("rare_overall"),
+            F.flatten(F.collect_list("languages")).alias("languages"), F.flatten(F.collect_list("gains")).alias("gains"))
+    zero = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+    found = texts.join(rare, "doc_id", "left") \
+        .select("doc_id", "text", zero("rare_known", "bigint"), zero("rare_base", "double"), zero("rare_overall", "double"), "languages", "gains") \
+        .mapInArrow(facts, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     return with_given_ids(found, names, "doc_id")
 
 

@@ -184,6 +184,17 @@ def test_scores_prefer_known_text(spark):
     assert got[0].base_score == pytest.approx(base)
 
 
+def test_every_language_has_its_own_counts(spark):
+    # Invented languages of unlike size, the last two with 3 texts each; all their words are rare beside the first one's.
+    rows = [(k * 1000 + i, " ".join(f"{'abcdefghij'[k]}{(i * 7 + j) % 40}" for j in range(20)), f"l{k}", False)
+            for k in range(10) for i in range(3 if k > 7 else 20)]
+    rows += [(20_000 + i, "common " * 20_000, "l0", False) for i in range(100)]
+    rows += [(30_000, "i1 i2 i3 i4 i5 i6", None, True), (30_001, "i1 i2 i3 j4 j5 j6", None, True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean")
+    got = {r.doc_id: r.score for r in scoring.scored(docs, load_vocabulary()).where("doc_id >= 30000").collect()}
+    assert got[30_000] > got[30_001] + 2
+
+
 def test_search_equals_brute_force(spark):
     draw = random.Random(8)
     rows = [(i, [float(draw.randrange(-4, 5)) / 8 for _ in range(6)]) for i in range(150)]
