@@ -145,7 +145,8 @@ def similar_pagerank(links: DataFrame, products: DataFrame, damping: float = 0.8
     """PageRank over distinct product vertices; self links dropped, dangling mass spread evenly.
 
     r(v) = (1 - d) / N + d * (sum over u -> v of r(u) / out(u) + D / N), iterated
-    until the total absolute change falls below ``tol``.
+    until the total absolute change falls below ``tol``.  Ranks that still change more
+    after ``max_steps`` steps are an error.
     """
     vertices = products.select(F.col("asin").alias("u")).distinct()
     vertices = _cut(vertices, 0)
@@ -174,4 +175,6 @@ def similar_pagerank(links: DataFrame, products: DataFrame, damping: float = 0.8
         ranks = new.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_steps} steps")
     return ranks.select(F.col("u").alias("asin"), F.col("r").alias("rank"))

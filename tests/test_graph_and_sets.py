@@ -25,6 +25,11 @@ def test_components(spark):
                    "d": ("d", 2), "e": ("d", 2), "g": ("g", 1)}
 
 
+def test_pagerank_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="after 2 steps"):
+        gr.similar_pagerank(*frames(spark), max_steps=2)
+
+
 def test_pagerank_matches_power_iteration(spark):
     links, products = frames(spark)
     got = {r.asin: r.rank for r in gr.similar_pagerank(links, products).collect()}
