@@ -2,10 +2,13 @@
 
 import datetime
 import os
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+import prodlens
 from prodlens import jobs, schemas
 from prodlens.operators import catalog as cat
 from prodlens.operators import learning as learn
@@ -86,3 +89,10 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
 def test_top_k_per_group_limits_before_the_shuffle(spark, data_root):
     plan = plan_text(jobs.best_sellers_per_group(spark, os.path.join(data_root, "sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def test_library_stands_without_its_corpus_part():
+    """No module outside the corpus package imports it."""
+    package = Path(prodlens.__file__).parent
+    sources = [p for p in package.rglob("*.py") if "llm" not in p.relative_to(package).parts]
+    assert sources and not [p for p in sources if re.search(r"^\s*(from|import) .*\bllm\b", p.read_text(), re.M)]
