@@ -468,6 +468,12 @@ def stream_dump_ingest(spark: SparkSession, tables_dir: str,
     return st_dump.stream_dump_ingest(src, out, ckpt)
 
 
+def stream_growing_dump(spark: SparkSession, pieces: str, base: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Products and ratings of dump files that arrive in ``pieces``, a folder of Parquet files cut after any line."""
+    out, ckpt = _stream_dirs(spark, "stream_growing_dump", base)
+    return st_dump.follow_dump(st_core.file_stream(spark, pieces, schemas.META_LINES, files_per_batch), out, ckpt)
+
+
 def rating_recommender(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
     t = Tables(spark, tables_dir)
     return learn.rating_recommender(t.reviews, cat.catalog_products(t.products), top_n)

@@ -190,8 +190,8 @@ def _hdr_field(label: str):
     return F.regexp_extract(F.col("hdr_text"), label + r"\s*(\S+)", 1)
 
 
-def product_rows(valid: DataFrame) -> DataFrame:
-    """One product row per valid record; discontinued records keep only id and asin."""
+def product_rows(valid: DataFrame, *more: str) -> DataFrame:
+    """One product row per valid record, with ``more`` of its columns; discontinued records keep only id and asin."""
     live = F.col("disc") == 0
     return valid.select(
         "file", "rec_start",
@@ -200,7 +200,7 @@ def product_rows(valid: DataFrame) -> DataFrame:
         F.when(live, F.nullif("title_text", F.lit(""))).alias("title"),
         F.when(live, F.nullif("group_text", F.lit(""))).alias("product_group"),
         F.when(live, tx.to_int(F.col("rank_text"))).alias("sales_rank"),
-        F.when(live, tx.to_int(_hdr_field("total:"))).alias("review_number"))
+        F.when(live, tx.to_int(_hdr_field("total:"))).alias("review_number"), *more)
 
 
 def extract_products(valid: DataFrame) -> DataFrame:
