@@ -13,6 +13,7 @@ from prodlens.operators import graph as gr
 from prodlens.operators import integrity as integ
 from prodlens.operators import learning as learn
 from prodlens.operators import similarity as sim
+from prodlens.operators import totals as tot
 from prodlens.operators import categories as catg
 from prodlens.operators import reports as rep
 from prodlens.operators import reviews as rv
@@ -21,8 +22,10 @@ from prodlens.plans import dashboard as dash
 from prodlens.plans import ingest as ingest_plan
 from prodlens.plans import merge
 from prodlens.plans import named_tables as named
+from prodlens.plans import releases
 from prodlens.plans import sql_views as sqlv
 from prodlens.plans import staging
+from prodlens.plans.totals import StoredTotals
 from prodlens.session import fresh_path
 from prodlens.sources import staging_csv
 from prodlens.sources.tables import Tables, table_path
@@ -393,6 +396,24 @@ def catalog_ingest(spark: SparkSession, tables_dir: str, strict: bool = False) -
     return ingest_plan.ingest(spark, Tables(spark, tables_dir).meta_lines, fresh_path(spark, "catalog"), strict)
 
 
+def catalog_release(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish both deliveries as releases of one catalog; returns what each release changed."""
+    t, root = Tables(spark, tables_dir), root or fresh_path(spark, "releases")
+    releases.publish(spark, t.meta_lines, root, "first")
+    releases.publish(spark, t.meta_lines_later, root, "later")
+    return releases.release_history(spark, root)
+
+
+def review_totals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Totals of the reviews held after both deliveries, kept as a stored table."""
+    t = Tables(spark, tables_dir)
+    stored = StoredTotals(spark, root or fresh_path(spark, "review_totals"))
+    stored.start(t.reviews)
+    stored.deliver("first", t.meta_lines)
+    stored.deliver("later", t.meta_lines_later)
+    return stored.current()
+
+
 def staging_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     rels = staging.staged_relations(t.products, t.reviews, t.similar_raw, t.category_paths)
@@ -415,10 +436,11 @@ def catalog_merge_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_dashboard(spark: SparkSession, tables_dir: str, asin: str = rep.DEFAULT_ASIN) -> DataFrame:
-    """Write the eight reports of one product; the catalog they share is written once before."""
+    """Write the eight reports of one product; the catalog and review totals they share are written once before."""
     t = Tables(spark, tables_dir)
     catalog = _written(spark, cat.catalog_products(t.products), "dashboard_catalog")
-    return dash.deliver(dash.dashboard(catalog, t.reviews, t.similar_raw, t.category_paths, asin),
+    totals = _written(spark, tot.review_totals(t.reviews), "dashboard_totals")
+    return dash.deliver(dash.dashboard(catalog, t.reviews, t.similar_raw, t.category_paths, totals, asin),
                         fresh_path(spark, "dashboard"))
 
 

@@ -138,8 +138,12 @@ def most_helpful_products(reviews: DataFrame, catalog: DataFrame, k: int = 10,
 
     Reviews are summed per product first, so the join sees one row per product.
     """
+    return rank_products(product_metric_sums(reviews, metric), catalog, k, metric)
+
+
+def rank_products(sums: DataFrame, catalog: DataFrame, k: int = 10, metric: str = "helpful") -> DataFrame:
+    """The same from each product's ``metric_sum`` and ``metric_n``."""
     out = f"avg_{metric}"
-    sums = product_metric_sums(reviews, metric)
     return (sums.join(catalog.select(F.col("asin").alias("product"), "title"), "product")
             .select(F.col("product").alias("asin"), "title",
                     (F.col("metric_sum") / F.col("metric_n")).cast("double").alias(out))
@@ -166,8 +170,14 @@ def most_helpful_categories(reviews: DataFrame, catalog: DataFrame, leaf_categor
     links, and the leaf mean is the ratio of summed sums to summed counts, never a
     mean of product means.
     """
+    return rank_categories(product_metric_sums(reviews, metric), catalog, leaf_categories, names, k, metric)
+
+
+def rank_categories(sums: DataFrame, catalog: DataFrame, leaf_categories: DataFrame, names: DataFrame, k: int = 5,
+                    metric: str = "helpful") -> DataFrame:
+    """The same from each product's ``metric_sum`` and ``metric_n``."""
     out = f"avg_{metric}"
-    sums = product_metric_sums(reviews, metric).withColumnRenamed("product", "asin")
+    sums = sums.withColumnRenamed("product", "asin")
     links = leaf_categories.join(catalog.select("asin"), "asin", "left_semi")
     per_leaf = (links.join(sums, "asin")
                 .groupBy("leaf_category")
@@ -194,9 +204,13 @@ MOST_HELPFUL_CATEGORIES_VOTES_SQL = most_helpful_categories_sql("votes")
 
 def top_reviewers_per_group(reviews: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with the most review rows in each product group (ties by customer_id)."""
-    per_product = reviews.groupBy("product", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return rank_reviewers(reviews.groupBy("product", "customer_id").agg(F.count(F.lit(1)).alias("review_count")), catalog, k)
+
+
+def rank_reviewers(per_product: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """The same from each customer's ``review_count`` per product."""
     groups = catalog.select(F.col("asin").alias("product"), "product_group")
-    counts = (per_product.join(groups, "product")
+    counts = (per_product.select("product", "customer_id", F.col("review_count").alias("n")).join(groups, "product")
               .groupBy("product_group", "customer_id").agg(F.sum("n").alias("review_count")))
     w = Window.partitionBy("product_group").orderBy(desc("review_count"), asc("customer_id"))
     return (counts.withColumn("rn", F.row_number().over(w))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from prodlens.operators import catalog as cat
 from prodlens.operators import categories as catg
 from prodlens.operators import reports as rep
+from prodlens.operators import totals as tot
 
 REPORTS = ["top_reviews_best", "top_reviews_worst", "better_selling_similar", "daily_rating",
            "best_sellers_per_group", "most_helpful_products", "most_helpful_categories",
@@ -18,23 +19,25 @@ REPORTS = ["top_reviews_best", "top_reviews_worst", "better_selling_similar", "d
 
 
 def dashboard(products: DataFrame, reviews: DataFrame, similar_raw: DataFrame, category_paths: DataFrame,
-              asin: str = rep.DEFAULT_ASIN) -> dict[str, DataFrame]:
+              totals: DataFrame, asin: str = rep.DEFAULT_ASIN) -> dict[str, DataFrame]:
     """All eight result sets, lazily, with their default parameters.
 
-    The catalog is derived once and shared by the reports that need it.
+    The grouped reports read ``totals`` (:func:`prodlens.operators.totals.review_totals`), so the reviews are
+    grouped once for all of them; those of one product read its reviews.
     """
     catalog = cat.catalog_products(products)
     links = cat.resolve_similar(similar_raw, products)
+    helpful = tot.product_sums(totals, "helpful")
     return {
         "top_reviews_best": rep.top_reviews_best(reviews, asin),
         "top_reviews_worst": rep.top_reviews_worst(reviews, asin),
         "better_selling_similar": rep.better_selling_similar(links, catalog, asin),
         "daily_rating": rep.daily_rating(reviews, products, asin),
         "best_sellers_per_group": rep.best_sellers_per_group(catalog),
-        "most_helpful_products": rep.most_helpful_products(reviews, catalog),
-        "most_helpful_categories": rep.most_helpful_categories(
-            reviews, catalog, catg.product_leaf_categories(category_paths), catg.category_dimension(category_paths)),
-        "top_reviewers_per_group": rep.top_reviewers_per_group(reviews, catalog),
+        "most_helpful_products": rep.rank_products(helpful, catalog),
+        "most_helpful_categories": rep.rank_categories(
+            helpful, catalog, catg.product_leaf_categories(category_paths), catg.category_dimension(category_paths)),
+        "top_reviewers_per_group": rep.rank_reviewers(totals, catalog),
     }
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,8 +101,8 @@ def read_catalog(spark: SparkSession, out_dir: str) -> Catalog:
                       for name in TABLE_ORDER})
 
 
-def ingest(spark: SparkSession, meta_lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
-    """Parse, validate, quarantine and write a catalog; returns rows written per table.
+def write_catalog(spark: SparkSession, meta_lines: DataFrame, out_dir: str, strict: bool = False) -> Catalog:
+    """Parse, validate, quarantine and write a catalog; returns its tables as written.
 
     Strict mode writes nothing and raises :class:`IntegrityError` when a key, reference
     or domain check finds a row; lenient mode keeps the first record per product key and
@@ -123,14 +124,19 @@ def ingest(spark: SparkSession, meta_lines: DataFrame, out_dir: str, strict: boo
             df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     finally:
         parsed.unpersist()
-    written = read_catalog(spark, out_dir)
+    return read_catalog(spark, out_dir)
+
+
+def ingest(spark: SparkSession, meta_lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """Load a catalog into a folder (see :func:`write_catalog`) and register its views; returns rows written per table.
+
+    The tables are replaced one by one.  For a folder that others read meanwhile, use :mod:`prodlens.plans.releases`.
+    """
+    written = write_catalog(spark, meta_lines, out_dir, strict)
     register_views(spark, written)
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
               for name, df in written.tables().items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def loaded_products(catalog: Catalog) -> DataFrame:
