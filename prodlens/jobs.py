@@ -23,6 +23,7 @@ from prodlens.plans import ingest as ingest_plan
 from prodlens.plans import merge
 from prodlens.plans import named_tables as named
 from prodlens.plans import releases
+from prodlens.plans import sql_reports as sqlr
 from prodlens.plans import sql_views as sqlv
 from prodlens.plans import staging
 from prodlens.plans.totals import StoredTotals
@@ -451,6 +452,13 @@ def catalog_sql_views(spark: SparkSession, tables_dir: str, product_group: str =
     return sqlv.query(spark, sqlv.GROUP_OVERVIEW_SQL, product_group=product_group, max_rank=max_rank)
 
 
+def sql_report_functions(spark: SparkSession, tables_dir: str, sellers: int = 10, reviews: int = 5) -> DataFrame:
+    """The best reviews of each group's best sellers, as one SQL statement that calls two reports."""
+    t = Tables(spark, tables_dir)
+    sqlr.register_reports(spark, t.products, t.reviews, t.similar_raw, t.category_paths)
+    return sqlv.query(spark, sqlr.BEST_REVIEWS_OF_BEST_SELLERS_SQL, sellers=sellers, reviews=reviews)
+
+
 def _stream_dirs(spark: SparkSession, name: str, base: str | None) -> tuple[str, str]:
     """Output and checkpoint folders; a stream given the same ``base`` again resumes there."""
     base = base or fresh_path(spark, name)

@@ -154,14 +154,14 @@ def record_faults(recs: DataFrame) -> DataFrame:
     """Fault reasons per record as an array (empty for a faultless record)."""
     disc = F.col("disc") == 1
     sim_n = F.get(F.col("similar_tokens"), 0)
-    sim_ok = sim_n.isNull() | tx.is_digits(sim_n)
+    sim_ok = F.coalesce(tx.is_digits(sim_n), F.lit(False))  # a "similar:" line must have a count, so a bare one is bad
     d = F.col("hdr.d")
     checks = [
         ("bad_id", ~F.coalesce(F.col("id_text").rlike(r"^[0-9]+$"), F.lit(False))),
         ("empty_asin", F.coalesce(F.col("asin"), F.lit("")) == F.lit("")),
         ("empty_sales_rank", ~disc & (F.col("rank_text") == F.lit(""))),
         ("bad_similar_count", ~disc & F.col("similar_tokens").isNotNull() & ~sim_ok),
-        ("similar_count_mismatch", ~disc & F.col("similar_tokens").isNotNull() & sim_n.isNotNull() & sim_ok
+        ("similar_count_mismatch", ~disc & F.col("similar_tokens").isNotNull() & sim_ok
          & (F.size("similar_tokens") - 1 < sim_n.try_cast("bigint"))),
         ("review_count_mismatch", ~disc & d.isNotNull() & (F.col("last_nb") - F.col("hdr.nb") < d)),
         ("bad_review_line", ~disc & (F.col("bad_review") == 1)),
@@ -442,7 +442,7 @@ faults AS (
     CASE WHEN NOT coalesce(regexp_full_match(id_text, '[0-9]+'), false) THEN 'bad_id' END,
     CASE WHEN coalesce(asin, '') = '' THEN 'empty_asin' END,
     CASE WHEN NOT disc AND rank_text = '' THEN 'empty_sales_rank' END,
-    CASE WHEN NOT disc AND sim IS NOT NULL AND len(sim) > 0 AND NOT regexp_full_match(sim[1], '[0-9]+')
+    CASE WHEN NOT disc AND sim IS NOT NULL AND NOT coalesce(regexp_full_match(sim[1], '[0-9]+'), false)
          THEN 'bad_similar_count' END,
     CASE WHEN NOT disc AND len(sim) > 0 AND regexp_full_match(sim[1], '[0-9]+')
               AND len(sim) - 1 < TRY_CAST(sim[1] AS BIGINT) THEN 'similar_count_mismatch' END,

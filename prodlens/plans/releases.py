@@ -10,34 +10,17 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlens import schemas
+from prodlens.operators.deliveries import row_changes
 from prodlens.plans.ingest import Catalog, read_catalog, write_catalog
 from prodlens.plans.versions import Versions
 
 CHANGES = "release int, table_name string, row_count bigint, rows_added bigint, rows_removed bigint"
 
 
-def row_changes(old: DataFrame, new: DataFrame, *ignored: str) -> DataFrame:
-    """One row: rows of ``new``, those without a match in ``old``, and those of ``old`` without a match in ``new``.
-
-    Rows match when all columns but the ``ignored`` ones are equal, NULL equal to NULL; each matches at most
-    one.  Equal rows are counted before they are shuffled.
-    """
-    columns = [c for c in new.columns if c not in ignored]
-    both = new.select(*columns, F.lit(1).alias("_is_new")).unionByName(old.select(*columns, F.lit(0).alias("_is_new")))
-    more = F.sum(2 * F.col("_is_new") - 1)
-    counts = both.groupBy(*columns).agg(F.sum("_is_new").alias("_rows"), more.alias("_more"))
-
-    def total(value: str | Column) -> Column:
-        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
-
-    return counts.agg(total("_rows").alias("row_count"), total(F.greatest("_more", F.lit(0))).alias("rows_added"),
-                      total(F.greatest(-F.col("_more"), F.lit(0))).alias("rows_removed"))
-
-
 def open_release(spark: SparkSession, root: str, release: int | None = None) -> Catalog:
     """The tables of one release, all from the same delivery; the last one published by default."""
     folder = Versions(spark, root).folder(release)

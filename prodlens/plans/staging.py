@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prodlens import schemas
 from prodlens.operators import catalog as cat
 from prodlens.operators import categories as catg
+from prodlens.operators.deliveries import row_changes
 from prodlens.sources import staging_csv as csv
 
 STAGED = ["products", "reviews", "similar_raw", "categories_names", "categories_products", "categories_relations"]
@@ -30,18 +31,8 @@ def staged_relations(products: DataFrame, reviews: DataFrame, similar_raw: DataF
 
 
 def export(spark: SparkSession, relations: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write one headered CSV folder per relation; returns data rows written per relation.
-
-    The count is read back from the written files, so it is what a loader sees.
-    """
-    csv.export_tables(relations, out_dir)
-    counts = [csv.read_csv(spark, os.path.join(out_dir, name), schemas.CATALOG_TABLES[name])
-              .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-              for name in relations]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    """Write one headered CSV folder per relation; returns data rows written per relation."""
+    return spark.createDataFrame(list(csv.export_tables(relations, out_dir).items()), "table_name string, row_count bigint")
 
 
 def _empty_as_null(df: DataFrame) -> DataFrame:
@@ -50,6 +41,17 @@ def _empty_as_null(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
+def _contents(df: DataFrame) -> list[Column]:
+    """Row count and two sums of row hashes: equal for equal rows in any order, empty text read as NULL.
+
+    A NULL leaves a hash as it was, so each column also says whether it is NULL.
+    """
+    values = [F.nullif(F.col(f.name), F.lit("")) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema]
+    parts = [part for value in values for part in (value, value.isNull())]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(20,0)")) for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("rows"), *[total.alias(name) for total, name in zip(sums, ("one", "two"))]]
+
+
 def is_bad_row(err: Exception) -> bool:
     """True for the parse failure of a value outside its column type."""
     text = str(err).upper()
@@ -63,22 +65,25 @@ def import_tables(spark: SparkSession, relations: dict[str, DataFrame], csv_dir:
     A value outside its type fails that table only (it is not written); tables
     loaded before stay loaded.  Returns per table the rows loaded and the rows
     that differ from the source relation, empty text read as NULL on both sides
-    (0 for a lossless round trip).
+    (0 for a lossless round trip).  Each side is summed up in one pass, the loaded one while it is
+    written; rows are compared only if the sums differ.
     """
     results = []
     for name, source in relations.items():
         schema = schemas.CATALOG_TABLES[name]
         target = os.path.join(load_dir, name)
+        staged, seen = csv.read_csv(spark, os.path.join(csv_dir, name), schema), Observation()
         try:
-            csv.read_csv(spark, os.path.join(csv_dir, name), schema).write.mode("overwrite").parquet(target)
+            staged.observe(seen, *_contents(staged)).write.mode("overwrite").parquet(target)
         except Exception as err:
             if not is_bad_row(err):
                 raise
             results.append((name, 0, None))
             continue
-        loaded = spark.read.schema(schema).parquet(target)
-        a = _empty_as_null(source.select(*schema.fieldNames()))
-        b = _empty_as_null(loaded)
-        mismatched = a.exceptAll(b).count() + b.exceptAll(a).count()
-        results.append((name, loaded.count(), mismatched))
+        source = source.select(*schema.fieldNames())
+        loaded, mismatched = seen.get, 0
+        if source.agg(*_contents(source)).first().asDict() != loaded:
+            changes = row_changes(_empty_as_null(source), _empty_as_null(spark.read.schema(schema).parquet(target))).first()
+            mismatched = changes.rows_added + changes.rows_removed
+        results.append((name, loaded["rows"], mismatched))
     return spark.createDataFrame(results, "table_name string, row_count bigint, mismatched_rows bigint")

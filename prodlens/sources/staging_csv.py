@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WRITE_OPTIONS = {
@@ -41,8 +42,11 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> int:
+    """Write one headered folder; returns the data rows written, counted on the way."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    return seen.get["rows"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -50,10 +54,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
-def export_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each relation as a headered CSV folder; returns the folder of each."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = os.path.join(out_dir, name)
-        write_csv(df, paths[name])
-    return paths
+def export_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
+    """Write each relation as a headered CSV folder of its name; returns the data rows of each."""
+    return {name: write_csv(df, os.path.join(out_dir, name)) for name, df in tables.items()}

@@ -77,6 +77,18 @@ def test_named_tables_are_found_by_a_later_session(spark, data_root, scratch):
     assert ("products", "sales_rank", 5, "int") in {r[:4] for r in once}
 
 
+def test_stored_tables_join_by_product_without_a_shuffle(spark, data_root, scratch):
+    jobs.catalog_schema_create(spark, os.path.join(data_root, "sf0.001"), scratch)
+    later = spark.newSession()
+    later.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    named_tables.open_catalog(later, scratch)
+    joined = later.sql("SELECT p.title, r.rating, s.similar_asin FROM products p JOIN reviews r ON r.product = p.asin "
+                       "LEFT JOIN similar_products s ON s.product_asin = p.asin")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() > later.table("reviews").count() / 2
+
+
 def test_dashboard_counts_equal_the_single_reports(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     rows = {r.report: r.row_count for r in jobs.catalog_dashboard(spark, tables).collect()}

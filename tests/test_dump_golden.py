@@ -142,6 +142,7 @@ MALFORMED = [
     ("ASIN: 000000001X\n", "ASIN:\n", "empty_asin"),
     ("  salesrank: 500\n", "  salesrank:\n", "empty_sales_rank"),
     ("  similar: 5  0000000002", "  similar: x  0000000002", "bad_similar_count"),
+    ("  similar: 5  0000000002  B000000003  0000000000  0000000004  9999999999", "  similar:", "bad_similar_count"),
     ("  similar: 5  0000000002  B000000003  0000000000  0000000004  9999999999",
      "  similar: 6  0000000002  B000000003  0000000000  0000000004  9999999999", "similar_count_mismatch"),
     ("downloaded: 3", "downloaded: 5", "review_count_mismatch"),
