@@ -482,10 +482,10 @@ def stream_group_reviewers(spark: SparkSession, tables_dir: str, k: int = 10,
                                              out, ckpt, k)
 
 
-def stream_daily_rating_watermark(spark: SparkSession, tables_dir: str, lateness_days: int = 30,
+def stream_daily_rating_watermark(spark: SparkSession, arrivals: str, lateness_days: int = 30,
                                   base: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Daily mean rating per product on a review stream, closing days after a lateness allowance."""
-    src = st_core.file_stream(spark, table_path(tables_dir, "reviews"), schemas.REVIEWS, files_per_batch)
+    """Daily mean rating per product of reviews landing in the folder ``arrivals``, closing days after a lateness allowance."""
+    src = st_core.file_stream(spark, arrivals, st_reviews.ARRIVALS, files_per_batch)
     out, ckpt = _stream_dirs(spark, "stream_daily_rating", base)
     return st_reviews.stream_daily_rating_watermark(src, out, ckpt, lateness_days)
 

@@ -55,17 +55,15 @@ SELECT min(review_id) AS review_id, product, review_date, customer_id, rating, v
 FROM reviews WHERE product IN (SELECT asin FROM products) GROUP BY ALL"""
 
 
-def late_reviews(reviews: DataFrame, block: int = REVIEW_BLOCK) -> DataFrame:
-    """Rows dated before the latest date listed earlier (by review_id) for the product.
+def with_latest_before(reviews: DataFrame, block: int = REVIEW_BLOCK) -> DataFrame:
+    """Dated rows with ``latest_before``, the latest date listed earlier (by review_id) for the product.
 
     A segmented running maximum: within blocks of review ids the window is bounded
     by ``block`` rows, and the maxima of earlier blocks come from a per-(product,
     block) summary, so even a product holding a large share of all rows is spread
     over many tasks.
     """
-    dated = (reviews.where(F.col("review_date").isNotNull())
-             .select("review_id", "product", "review_date",
-                     F.floor(F.col("review_id") / F.lit(block)).alias("blk")))
+    dated = reviews.where(F.col("review_date").isNotNull()).withColumn("blk", F.floor(F.col("review_id") / F.lit(block)))
     within = Window.partitionBy("product", "blk").orderBy("review_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
     scanned = dated.withColumn("in_block_max", F.max("review_date").over(within))
@@ -73,14 +71,22 @@ def late_reviews(reviews: DataFrame, block: int = REVIEW_BLOCK) -> DataFrame:
     blocks = (dated.groupBy("product", "blk").agg(F.max("review_date").alias("block_max"))
               .withColumn("before_block", F.max("block_max").over(earlier))
               .select("product", "blk", "before_block"))
-    latest = F.greatest(F.col("in_block_max"), F.col("before_block"))
     return (scanned.join(blocks, ["product", "blk"])
-            .withColumn("latest_before", latest)
-            .where(F.col("review_date") < F.col("latest_before"))
+            .select(*reviews.columns, F.greatest("in_block_max", "before_block").alias("latest_before")))
+
+
+def late_reviews(reviews: DataFrame, block: int = REVIEW_BLOCK) -> DataFrame:
+    """Rows dated before the latest date listed earlier (by review_id) for the product."""
+    return (with_latest_before(reviews, block).where(F.col("review_date") < F.col("latest_before"))
             .select("review_id", "product", "review_date", "latest_before",
                     F.datediff("latest_before", "review_date").alias("days_late")))
 
 
+def with_arrival_day(reviews: DataFrame, block: int = REVIEW_BLOCK) -> DataFrame:
+    """Dated rows with ``arrival_day``: the latest date listed for the product up to and including the row."""
+    return with_latest_before(reviews, block).select(*reviews.columns, F.greatest("latest_before", "review_date").alias("arrival_day"))
+
+
 LATE_REVIEWS_SQL = """
 WITH s AS (
   SELECT review_id, product, review_date,
@@ -371,11 +377,14 @@ def votes_quantiles_per_group(reviews: DataFrame, catalog: DataFrame) -> DataFra
                  F.min(F.when(F.col("cum") * 10 >= F.col("n") * 9, F.col("votes"))).alias("votes_p90")))
 
 
-def distinct_reviewers_per_group(reviews: DataFrame, catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per product group (relative error ``rsd``)."""
-    partial = reviews.select("product", "customer_id").distinct()
+def distinct_reviewers_per_group(reviews: DataFrame, catalog: DataFrame, precision: int = 15) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewers per product group (relative error about 1 / sqrt(2 ** ``precision``)).
+
+    Each product's reviewers become one sketch before the products meet their groups, and sketches merge.
+    """
+    partial = reviews.groupBy("product").agg(F.hll_sketch_agg("customer_id", precision).alias("sketch"))
     return (_with_group(partial, catalog).groupBy("product_group")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("distinct_reviewers")))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_reviewers")))
 
 
 def heavy_reviewers(reviews: DataFrame, share: float = 0.001) -> DataFrame:

@@ -3,10 +3,13 @@ group, and a watermarked daily rating."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from prodlens.schemas import REVIEWS
 from prodlens.streaming.core import partial_writer, read_partials, run_available
 
 RATING_PARTIALS = T.StructType([
@@ -72,16 +75,30 @@ def current_group_reviewers(spark: SparkSession, out_dir: str, k: int = 10) -> D
             .select("product_group", "customer_id", "review_count"))
 
 
-def stream_daily_rating_watermark(reviews_stream: DataFrame, out_dir: str, checkpoint: str,
-                                  lateness_days: int = 30) -> DataFrame:
-    """Daily mean rating per product on event time, closing a day once the watermark
-    (latest review day seen minus ``lateness_days``) passes it.
+ARRIVALS = T.StructType([*REVIEWS.fields, T.StructField("arrival_day", T.DateType())])
+
+DAILY_RATING_WATERMARK_SQL = """
+WITH arrivals AS (SELECT *, max(review_date) OVER (PARTITION BY product ORDER BY review_id) AS arrival_day FROM reviews)
+SELECT product, review_date, count(*) AS review_count, avg(rating) AS avg_rating FROM arrivals
+WHERE review_date >= arrival_day - 30 GROUP BY product, review_date"""
+
+
+def end_of_arrivals(spark: SparkSession, last_day: date, lateness_days: int = 30) -> DataFrame:
+    """The row that ends a stream of arrivals: no review, but a day so late that all others close."""
+    day = last_day + timedelta(days=lateness_days + 2)
+    return spark.createDataFrame([(*[None] * 2, day, *[None] * 4, day)], ARRIVALS)
 
-    Rows for a day already closed are dropped by the state store.  Closed days are
-    appended to a Parquet sink; returns the days closed so far.
+
+def stream_daily_rating_watermark(arrivals: DataFrame, out_dir: str, checkpoint: str, lateness_days: int = 30) -> DataFrame:
+    """Daily mean rating per product of reviews that arrive in order of their ``arrival_day``.
+
+    A row dated more than ``lateness_days`` before its arrival day is too late and dropped, whatever batch it comes
+    in.  A day closes, and is written once, when the watermark passes it, and at the latest with
+    :func:`end_of_arrivals`; as rows come in order of arrival, none that counts comes after that.
+    Returns the days closed so far.
     """
-    spark = reviews_stream.sparkSession
-    timed = (reviews_stream.where(F.col("review_date").isNotNull())
+    spark = arrivals.sparkSession
+    timed = (arrivals.where(F.col("review_date") >= F.date_sub("arrival_day", lateness_days))
              .withColumn("event_time", F.col("review_date").cast("timestamp"))
              .withWatermark("event_time", f"{lateness_days} days"))
     daily = (timed.groupBy("product", F.window("event_time", "1 day").alias("day"))
@@ -91,5 +108,5 @@ def stream_daily_rating_watermark(reviews_stream: DataFrame, out_dir: str, check
              .option("path", out_dir).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(daily.schema).parquet(out_dir)
-
+    # Not sooner: in the stream this filter would move below the watermark and hide the end of arrivals from it.
+    return spark.read.schema(daily.schema).parquet(out_dir).where(F.col("product").isNotNull())
