@@ -3,16 +3,19 @@
 The probability of a word starts from an existing vocabulary of pieces: their scores
 weigh every way to split the word, and the forward recursion over the lattice sums all
 of them.  The training words re-weigh the pieces once by how often each is expected in
-them.  On top of that base lie the words' own counts, overall and per language: a count
-has the share of what was seen, and the base the share that new words had while
-learning.  In a text, a word that came once is likely to come again; each
-distinct word is drawn from an urn that returns it with a copy, averaged over a few urn sizes.
-The language is the one that explains all words of the text best; every language of the
-training texts has counts of its own, and so have the texts without one.
+them, so the pieces' shares, and with them those of all words, add up to one.  The end of a
+text has a fixed share of that base, as large as in training, and the words have the rest.  On
+top lie the counts of the words and ends themselves, first of the whole corpus, then of the text's
+language: a count has the share of what was seen, and the base the share that new words had while
+learning.  In a text, a word that came once is likely to come again: each
+token is drawn from an urn that returns it with a copy, averaged over a few urn sizes.
+The probability of a text is the mean over the languages, weighed by their numbers of texts.  Languages
+whose part would be negligible by the text's frequent words (``NEGLIGIBLE``) are left out, which can only lower it.
+Training texts without a ``lang`` form a language of their own.
 
 The corpus is counted whole.  Frequent words, those with more than one in
 ``FREQUENT`` tokens and so fewer than that in number, travel with the job; all others
-meet their counts in a join.
+meet their weights in a join.  Both follow the same formula, so the line between them changes no score.
 
 Words are lower-cased (A-Z) runs of anything but white space, and each text ends in one
 more token.  A null or empty text has only that token.  Rows with a null or repeated id are
@@ -28,47 +31,63 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlens.llm.pieces import Lattice, Vocabulary, load_vocabulary
-from prodlens.llm.tables import read_corpus, small_batches, stored, with_given_ids, with_own_ids
+from prodlens.llm.tables import read_corpus, stored, with_given_ids, with_own_ids
 from prodlens.llm.words import lists, parts, split_words
 
 FREQUENT = 1 << 16
 URNS = (100.0, 1_000.0, 10_000.0)
 READ_AT_ONCE = 20_000
+NEGLIGIBLE = 15.0
 
 
 @dataclass
 class Totals:
-    """Tokens and distinct tokens, overall and per language."""
+    """Tokens and distinct tokens in training, overall and per language, and the texts of each language."""
 
     tokens: int
     distinct: int
     by_language: np.ndarray
     distinct_by_language: np.ndarray
+    ends: np.ndarray
 
     def base(self, count):
         """log10 probability of a token by its count alone."""
         return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
 
-    # A word's log probability in a language is overall() + shift() + gain(), and a word that the
+    def _end_share(self) -> float:
+        return (self.ends.sum() + 1) / (self.tokens + 2)
+
+    # A token's log probability in a language is overall() + shift() + gain(), and one that the
     # language lacks gains nothing: only the languages that have a word are kept with it.
 
-    def overall(self, times, likelihood):
-        """Log probability of words in the whole corpus."""
-        return np.log(np.maximum((times + self.distinct * np.exp(likelihood)) / max(self.tokens + self.distinct, 1), 1e-300))
+    def overall(self, times, base):
+        """Log probability in the whole corpus of tokens that came ``times``, over a log ``base``."""
+        new = self.distinct + 1
+        with np.errstate(divide="ignore"):
+            return np.logaddexp(np.log(times), np.log(new) + base) - np.log(self.tokens + new)
+
+    def words(self, times, likelihood):
+        """The same for words, given the log likelihood of their letters."""
+        return self.overall(times, likelihood + np.log1p(-self._end_share()))
 
     def shift(self) -> np.ndarray:
-        """What each language leaves to words that are new in it."""
+        """What each language leaves to tokens that are new in it."""
         new = self.distinct_by_language + 1
         return np.log(new / (self.by_language + new))
 
     def gain(self, count, language, overall):
-        """What a word's ``count`` in a language adds."""
+        """What a token's ``count`` in a language adds."""
         return np.log1p(count / ((self.distinct_by_language[language] + 1) * np.exp(overall)))
 
+    def end(self) -> np.ndarray:
+        """Log probability that a text ends, per language."""
+        overall = self.overall(self.ends.sum(), np.log(self._end_share()))
+        return overall + self.shift() + self.gain(self.ends, np.arange(len(self.ends)), overall)
+
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series above 8; smaller arguments are raised first."""
@@ -94,7 +113,7 @@ def word_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
 def _count_words(names: list[str | None]):
     """Words of a batch with their training counts, a row per language; words of held-out texts alone have one row and count 0."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches):
+        for batch in parts(batches, most=1 << 23):
             words = split_words(batch.column("text"))
             known, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             language = pc.index_in(batch.column("lang"), value_set=pa.array(names, pa.string())).fill_null(0).to_numpy(zero_copy_only=False)
@@ -138,99 +157,137 @@ def fitted_pieces(words: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
     return replace(vocabulary, scores=logs[:-1], byte_score=float(logs[-1] - np.log(256)))
 
 
+def _drawn_again(urn: float, logs, count):
+    """What the draws after a token's first add to the log probability of ``count`` draws from an urn."""
+    x = urn * np.exp(logs)
+    return log_gamma(x + count) - log_gamma(x + 1)
+
+
+def _drawn_again_sql(urn: float) -> Column:
+    """The same for the columns ``log_p`` and ``count``."""
+    def add(total: Column, k: Column) -> Column:
+        return total + F.log(urn * F.exp("log_p") + k)
+    return F.when(F.col("count") > 1, F.aggregate(F.sequence(F.lit(1), F.col("count") - 1), F.lit(0.0), add)).otherwise(0.0)
+
+
+@dataclass
+class Frequent:
+    """The frequent words by hash, each with its languages, and what texts look like by them alone."""
+
+    hashes: np.ndarray
+    times: np.ndarray
+    overall: np.ndarray
+    sizes: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+    shift: np.ndarray
+    prior: np.ndarray
+
+    def __post_init__(self):
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.keys = np.repeat(np.arange(len(self.sizes)), self.sizes) * len(self.shift) + self.languages
+
+    def read(self, texts: pa.Array):
+        """Each text's distinct words, where the frequent ones stand, and the languages worth reading each text in."""
+        text, hashes, count, _ = word_counts(texts)
+        hashes = hashes.view(np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
+        hit = self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+        inside, which, c = text[hit], at[hit], count[hit]
+        size = self.sizes[which]
+        word = np.repeat(np.arange(len(which)), size)
+        entry = np.arange(len(word)) + np.repeat(self.begins[which] - (np.cumsum(size) - size), size)
+        n, several = len(texts), len(self.shift)
+        gained = np.bincount(inside[word] * several + self.languages[entry], c[word] * self.gains[entry], n * several).reshape(n, several)
+        likely = gained + np.bincount(inside, c, n)[:, None] * self.shift + self.prior
+        return text, hashes, count, at, hit, np.nonzero(likely >= likely.max(1, initial=-np.inf)[:, None] - NEGLIGIBLE)
+
+    def logs(self, which: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """Log probability of frequent words, each in one language."""
+        own = which * len(self.shift) + language
+        at = np.minimum(np.searchsorted(self.keys, own), max(len(self.keys) - 1, 0))
+        gain = np.where(self.keys[at] == own, self.gains[at], 0.0) if len(self.keys) else 0.0
+        return self.overall[which] + self.shift[language] + gain
+
+
+def _per_reading(text: np.ndarray, reading: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Repeat the words of each text for each of its readings: numbers of the words and of the readings."""
+    size = np.bincount(reading, minlength=n)
+    times = size[text]
+    word = np.repeat(np.arange(len(text)), times)
+    nth = np.arange(len(word)) - np.repeat(np.cumsum(times) - times, times)
+    return word, (np.cumsum(size) - size)[text[word]] + nth
+
+
 def scored(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for ``docs`` with
     ``doc_id, text, lang, held_out``."""
-    small_batches(docs.sparkSession)
     docs, names = with_own_ids(docs.select("doc_id", "text", "lang", "held_out"))
     texts = docs.where("NOT held_out").groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()  # one row per language
     names_of = [r.lang for r in texts] or [None]
     ends = np.array([r["count"] for r in texts] or [0])
-    languages = len(names_of)
 
     words = stored(docs.mapInArrow(_count_words(names_of), "hash bigint, word string, language int, n bigint")
                    .groupBy("hash", "language").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
                    .groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("times"),
-                                        F.collect_list(F.when(F.col("n") > 0, F.struct("language", "n"))).alias("counts")), "word_counts")
+                                        F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("language", "n")))).alias("counts")), "word_counts")
     seen = words.where("times > 0")
     by_language, distinct_by_language = ends.copy(), (ends > 0).astype(np.int64)
     for row in seen.select(F.inline("counts")).groupBy("language").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).collect():
         by_language[row.language] += row.n
         distinct_by_language[row.language] += row.distinct
-    totals = Totals(int(by_language.sum()), seen.count() + int(ends.any()), by_language, distinct_by_language)
+    totals = Totals(int(by_language.sum()), seen.count() + int(ends.any()), by_language, distinct_by_language, ends)
     fitted = fitted_pieces(seen, vocabulary)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(fitted)
         for part in _lattices(batches, lattice):
-            overall = totals.overall(part.column("times").to_numpy(), lattice.likelihood())
+            overall = totals.words(part.column("times").to_numpy(), lattice.likelihood())
             counts = part.column("counts")
             size, each = counts.value_lengths().to_numpy(), counts.flatten()
             language = each.field("language").to_numpy()
-            gains = totals.gain(each.field("n").to_numpy(), language, np.repeat(overall, size)).astype(np.float32)
+            gains = totals.gain(each.field("n").to_numpy(), language, np.repeat(overall, size))
             yield pa.RecordBatch.from_arrays([part.column("hash"), part.column("times"), pa.array(overall), lists(language, size), lists(gains, size)],
                                              ["hash", "times", "overall", "languages", "gains"])
 
-    weighed = stored(words.mapInArrow(weigh, "hash bigint, times bigint, overall double, languages array<int>, gains array<float>"), "word_weights")
-    often = weighed.where(F.col("times") > totals.tokens / FREQUENT)
-    rows = often.orderBy("hash").toPandas()  # fewer than FREQUENT rows
-    known, times, overall = rows.hash.to_numpy(np.int64), rows.times.to_numpy(np.int64), rows.overall.to_numpy(float)
-    sizes = np.array([len(x) for x in rows.languages], np.int64)
-    begins = np.cumsum(sizes) - sizes
-    spoken = np.concatenate([np.zeros(0, np.int32), *rows.languages])
-    gains = np.concatenate([np.zeros(0, np.float32), *rows.gains])
-    shift = totals.shift()
-    end = totals.overall(ends.sum(), 0.0)
-    end_logs = end + shift + totals.gain(ends, np.arange(languages), end)
-    prior = np.log((ends + 1) / (ends + 1).sum())
-
-    def frequent(texts: pa.Array):
-        """Each text's distinct words, and where the frequent ones stand in ``known``."""
-        text, hashes, count, _ = word_counts(texts)
-        hashes = hashes.view(np.int64)
-        at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-        return text, hashes, count, at, known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+    weighed = stored(words.mapInArrow(weigh, "hash bigint, times bigint, overall double, languages array<int>, gains array<double>"), "word_weights")
+    often = F.col("times") > totals.tokens / FREQUENT
+    rows = weighed.where(often).orderBy("hash").toPandas()  # fewer than FREQUENT rows
+    frequent = Frequent(
+        rows.hash.to_numpy(np.int64), rows.times.to_numpy(np.int64), rows.overall.to_numpy(float), np.array([len(x) for x in rows.languages], np.int64),
+        np.concatenate([np.zeros(0, np.int64), *rows.languages]).astype(np.int64), np.concatenate([np.zeros(0), *rows.gains]),
+        totals.shift(), np.log((ends + 1) / (ends + 1).sum()))
+    end_logs = totals.end()
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
-            text, hashes, count, _, hit = frequent(batch.column("text"))
+            text, hashes, count, _, hit, (reading, language) = frequent.read(batch.column("text"))
+            text, hashes, count = text[~hit], hashes[~hit], count[~hit]
+            word, place = _per_reading(text, reading, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text[~hit])), pa.array(hashes[~hit]), pa.array(count[~hit].astype(np.int32))],
-                ["doc_id", "hash", "count"])
+                [batch.column("doc_id").take(pa.array(text[word])), pa.array(hashes[word]), pa.array(language[place].astype(np.int32)),
+                 pa.array(count[word].astype(np.int32))], ["doc_id", "hash", "language", "count"])
 
     def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
-            n = batch.num_rows
-            text, _, count, at, hit = frequent(batch.column("text"))
-            inside, which, c, rare = text[hit], at[hit], count[hit], ~hit
-            distinct, repeats = np.bincount(text[rare], minlength=n), np.bincount(text[rare], log_gamma(count[rare].astype(float)), n)
-            # Each frequent word once per language that has it.
-            size = sizes[which]
-            word = np.repeat(np.arange(len(which)), size)
-            entry = np.arange(len(word)) + np.repeat(begins[which] - (np.cumsum(size) - size), size)
-            # Of a rare word only the first draw depends on the language.
-            size = batch.column("languages").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            rare_place = np.repeat(np.arange(n), size) * languages + batch.column("languages").flatten().to_numpy()
-            rare_gain = np.bincount(rare_place, batch.column("gains").flatten().to_numpy(), n * languages).reshape(n, languages)
-            gained = np.bincount(inside[word] * languages + spoken[entry], c[word] * gains[entry], n * languages).reshape(n, languages)
-            drawn = np.bincount(inside, c, n) + distinct
-            language = (gained + rare_gain + drawn[:, None] * shift + prior).argmax(1)
-
-            own = spoken[entry] == language[inside[word]]
-            logs = overall[which] + shift[language[inside]]
-            logs[word[own]] += gains[entry[own]]
-            p = np.exp(logs)
-            tokens = np.bincount(text, count, n) + 1
-            urns = []
-            for s in URNS:
-                again = np.where(c == 1, np.log(s * p), log_gamma(s * p + c) - log_gamma(s * p))
-                urns.append(np.bincount(inside, again, n) + np.log(s) + end_logs[language]
-                            + distinct * np.log(s) + repeats + log_gamma(np.full(n, s)) - log_gamma(s + tokens))
-            top = np.max(urns, axis=0)
-            score = top + np.log(np.mean(np.exp(np.array(urns) - top), axis=0)) + prior[language]
-            score += batch.column("rare_overall").to_numpy() + distinct * shift[language] + rare_gain[np.arange(n), language]
-            base = np.bincount(inside, c * totals.base(times[which]), n) + totals.base(ends.sum()) + batch.column("rare_base").to_numpy()
-            n_known = np.bincount(inside, c, n).astype(np.int64) + int(ends.any()) + batch.column("rare_known").to_numpy()
+            n, several = batch.num_rows, len(ends)
+            text, _, count, at, hit, (reading, language) = frequent.read(batch.column("text"))
+            tokens, distinct = np.bincount(text, count, n) + 1, np.bincount(text, minlength=n) + 1
+            text, at, count = text[hit], at[hit], count[hit]
+            word, place = _per_reading(text, reading, n)
+            logs, size = frequent.logs(at[word], language[place]), len(reading)
+            # Sums over the rare words come per text and language.
+            rare = batch.column("rare")
+            where = np.repeat(np.arange(n), rare.value_lengths().fill_null(0).to_numpy()) * several + rare.flatten().field("language").to_numpy()
+            where = np.searchsorted(reading * several + language, where)
+            of_rare = [np.bincount(where, rare.flatten().field(c).to_numpy(), size) for c in ("first", *(f"again_{i}" for i in range(len(URNS))))]
+            first = np.bincount(place, logs, size) + end_logs[language] + frequent.prior[language] + of_rare[0]
+            urns = [first + distinct[reading] * np.log(s) + np.bincount(place, _drawn_again(s, logs, count[word]), size) + again
+                    + log_gamma(np.full(size, s)) - log_gamma(s + tokens[reading]) for s, again in zip(URNS, of_rare[1:])]
+            score = np.full(n, -np.inf)
+            np.logaddexp.at(score, reading, np.logaddexp.reduce(urns) - np.log(len(URNS)))
+            base = np.bincount(text, count * totals.base(frequent.times[at]), n) + totals.base(ends.sum()) + batch.column("rare_base").to_numpy()
+            n_known = np.bincount(text, count, n).astype(np.int64) + int(ends.any()) + batch.column("rare_known").to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(tokens.astype(np.int64)), pa.array(n_known), pa.array(np.full(n, totals.tokens)),
                  pa.array(base), pa.array(score / np.log(10))],
@@ -238,14 +295,17 @@ def scored(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     base = F.log10((F.col("times") + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1)))
-    rare = texts.mapInArrow(others, "doc_id bigint, hash bigint, count int") \
-        .join(weighed.where(F.col("times") <= totals.tokens / FREQUENT), "hash").groupBy("doc_id").agg(
-            F.sum(F.when(F.col("times") > 0, F.col("count")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("count") * base).alias("rare_base"), F.sum("overall").alias("rare_overall"),
-            F.flatten(F.collect_list("languages")).alias("languages"), F.flatten(F.collect_list("gains")).alias("gains"))
+    gain = F.coalesce(F.get("gains", F.array_position("languages", F.col("language")).cast("int") - 1), F.lit(0.0))
+    log_p = F.col("overall") + F.get(F.array(*map(F.lit, frequent.shift.tolist())), F.col("language")) + gain
+    sums = {"first": F.sum("log_p"), **{f"again_{i}": F.sum(_drawn_again_sql(s)) for i, s in enumerate(URNS)}}
+    rare = texts.mapInArrow(others, "doc_id bigint, hash bigint, language int, count int").join(weighed.where(~often), "hash") \
+        .select("doc_id", "language", "count", "times", log_p.alias("log_p")).groupBy("doc_id", "language").agg(
+            F.sum(F.when(F.col("times") > 0, F.col("count")).otherwise(0)).alias("known"), F.sum(F.col("count") * base).alias("base"),
+            *[total.alias(name) for name, total in sums.items()]) \
+        .groupBy("doc_id").agg(F.first("known").alias("rare_known"), F.first("base").alias("rare_base"),
+                               F.collect_list(F.struct("language", *sums)).alias("rare"))
     zero = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
-    found = texts.join(rare, "doc_id", "left") \
-        .select("doc_id", "text", zero("rare_known", "bigint"), zero("rare_base", "double"), zero("rare_overall", "double"), "languages", "gains") \
+    found = texts.join(rare, "doc_id", "left").select("doc_id", "text", zero("rare_known", "bigint"), zero("rare_base", "double"), "rare") \
         .mapInArrow(facts, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     return with_given_ids(found, names, "doc_id")
 

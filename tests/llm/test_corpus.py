@@ -184,6 +184,51 @@ def test_scores_prefer_known_text(spark):
     assert got[0].base_score == pytest.approx(base)
 
 
+@pytest.mark.parametrize("frequent", [1, 1 << 16])
+def test_scores_by_a_plain_reading(spark, monkeypatch, frequent):
+    """The same scores with all words frequent and with all rare, from counts and word likelihoods by hand."""
+    monkeypatch.setattr(scoring, "FREQUENT", frequent)
+    rows = [(i, t, lang, i % 4 == 1) for i, (t, lang) in enumerate(
+        [("a b a", "en"), ("a a a zz", "en"), ("c d", "de"), ("b", "de"), ("", "de"), ("a c yy c", None), (None, "fr"), ("d d", None)] * 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean")
+    got = {r.doc_id: r.score for r in scoring.scored(docs, load_vocabulary()).collect()}
+
+    counts, texts = {}, Counter(lang for _, _, lang, out in rows if not out)
+    for _, text, lang, out in rows:
+        counts.setdefault(lang, Counter()).update({} if out else [*(text or "").split(), None])
+    total = sum(counts.values(), Counter())
+    seen = [w for w in total if w is not None]
+    fitted = scoring.fitted_pieces(spark.createDataFrame([(w,) for w in seen], "word string"), load_vocabulary())
+    lattice = Lattice(fitted)
+    words = sorted({w for _, t, _, _ in rows for w in (t or "").split()})
+    lattice.read([" " + w for w in words])
+    likelihood = dict(zip(words, np.exp(lattice.likelihood())))
+    n, distinct = total.total(), len(total)
+    end = (total[None] + 1) / (n + 2)
+
+    def p(word, lang):
+        base = end if word is None else (1 - end) * likelihood[word]
+        overall = (total[word] + (distinct + 1) * base) / (n + distinct + 1)
+        own = len([w for w in counts[lang] if counts[lang][w]]) + 1
+        return (counts[lang][word] + own * overall) / (counts[lang].total() + own)
+
+    def text_in(tokens, lang):
+        score = 0
+        for urn in scoring.URNS:
+            drawn, chance = Counter(), 1
+            for k, w in enumerate(tokens):
+                chance *= (urn * p(w, lang) + drawn[w]) / (urn + k)
+                drawn[w] += 1
+            score += chance / len(scoring.URNS)
+        return score
+
+    assert all(sum(p(w, lang) for w in (None, *seen)) < 1 for lang in counts)
+    for i, text, lang, _ in rows:
+        tokens = [*(text or "").split(), None]
+        chance = sum((texts[k] + 1) * text_in(tokens, k) for k in counts) / sum(texts[k] + 1 for k in counts)
+        assert got[i] == pytest.approx(math.log10(chance), rel=1e-6)
+
+
 def test_every_language_has_its_own_counts(spark):
     # Invented languages of unlike size, the last two with 3 texts each; all their words are rare beside the first one's.
     rows = [(k * 1000 + i, " ".join(f"{'abcdefghij'[k]}{(i * 7 + j) % 40}" for j in range(20)), f"l{k}", False)
