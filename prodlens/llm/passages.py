@@ -267,4 +267,4 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = without_repeats(read_corpus(spark, tables_dir, "documents"), keep_first=False)
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return cleaned.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                          F.sha2("kept", 256).alias("kept_sha256"))
+                          F.sha2("kept", 256).alias("kept_sha256"), (F.col("n_bytes") - gone).alias("n_kept"))
