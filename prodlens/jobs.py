@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prodlens.operators import affinity, fair_ratings, pages
 from prodlens.operators import catalog as cat
 from prodlens.operators import deliveries as deliv
 from prodlens.operators import dump as dp
@@ -397,6 +398,23 @@ def catalog_ingest(spark: SparkSession, tables_dir: str, strict: bool = False) -
     return ingest_plan.ingest(spark, Tables(spark, tables_dir).meta_lines, fresh_path(spark, "catalog"), strict)
 
 
+def product_pages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One JSON document per catalog product, written and read back."""
+    t, out = Tables(spark, tables_dir), out or fresh_path(spark, "product_pages")
+    pages.product_pages(cat.catalog_products(t.products), t.reviews, cat.resolve_similar(t.similar_raw, t.products), t.category_paths) \
+        .write.mode("overwrite").json(out)
+    return spark.read.schema(pages.SCHEMA).json(out)
+
+
+def co_reviewed_products(spark: SparkSession, tables_dir: str, min_common: int = 3) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return affinity.co_reviewed_products(t.reviews, t.products, cat.resolve_similar(t.similar_raw, t.products), min_common)
+
+
+def adjusted_product_ratings(spark: SparkSession, tables_dir: str, weight: float = 5.0) -> DataFrame:
+    return fair_ratings.adjusted_product_ratings(clean_reviews(spark, tables_dir), weight)
+
+
 def catalog_release(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Publish both deliveries as releases of one catalog; returns what each release changed."""
     t, root = Tables(spark, tables_dir), root or fresh_path(spark, "releases")

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from prodlens import jobs
+from prodlens.operators import affinity
 from prodlens.operators import catalog as cat
 from prodlens.operators import categories as catg
 from prodlens.operators import dump as dp
@@ -52,6 +53,7 @@ CASES = [
     ("approx_heavy_reviewers", rv.HEAVY_REVIEWERS_SQL),
     ("category_rollup_reviews", rv.CATEGORY_ROLLUP_REVIEWS_SQL),
     ("category_path_depth_profile", catg.CATEGORY_PATH_DEPTH_PROFILE_SQL),
+    ("co_reviewed_products", affinity.CO_REVIEWED_PRODUCTS_SQL),
     ("reviewer_cohort_retention", rv.REVIEWER_COHORT_RETENTION_SQL),
     ("similar_link_support", rv.SIMILAR_LINK_SUPPORT_SQL),
     ("check_primary_keys", integ.CHECK_PRIMARY_KEYS_SQL), ("check_foreign_keys", integ.CHECK_FOREIGN_KEYS_SQL),
