@@ -2,7 +2,7 @@
 
 Every document hashes into one of some thousands of virtual slots; that never
 changes.  Bytes are added up per slot, and a slot map says which shard holds which
-slot.  Rebalancing edits the map: slots move from the fullest shard to the emptiest
+slot.  Rebalancing reads the stored map and edits it: slots move from the fullest shard to the emptiest
 until no move brings shards closer, and the result is stored as the map's next
 version, so a reader of an older version still finds its data.
 
@@ -14,12 +14,14 @@ rows hash alike and share a shard.  An empty table leaves all slots where they a
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_left, insort
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prodlens.llm.tables import read_corpus
+from prodlens.plans.versions import Versions
 from prodlens.session import fresh_path
 
 SLOTS = 8192
@@ -69,42 +71,57 @@ def rebalance(slot_map: dict[int, int], slot_bytes: dict[int, int], shards: int)
         place(item, empty)
 
 
-def write_map(spark: SparkSession, slot_map: dict[int, int], version: int, folder: str) -> DataFrame:
-    """Store one version of the map in its own folder below ``folder`` and read it back."""
-    path = f"{folder}/version={version}"
-    spark.createDataFrame(sorted(slot_map.items()), "in_slot int, shard int").coalesce(1).write.parquet(path)
-    return spark.read.schema("in_slot int, shard int").parquet(path)
+def read_map(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame | None:
+    """A stored version of the slot map as ``in_slot, shard``, the last one by default; None if there is none."""
+    path = Versions(spark, folder).folder(version)
+    return spark.read.schema("in_slot int, shard int").parquet(f"{path}/slots") if path else None
 
 
-def balanced_map(spark: SparkSession, sizes: DataFrame, folder: str, shards: int = SHARDS, slots: int = SLOTS,
-                 previous: dict[int, int] | None = None, version: int = 1) -> DataFrame:
-    """The next version of the slot map for ``sizes`` (``virtual_slot, size``).
+def balanced_map(spark: SparkSession, sizes: DataFrame, folder: str, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
+    """Edit the slot map stored in ``folder`` for ``sizes`` (``virtual_slot, size``) and store the next version.
 
-    Without a previous version, slots start out dealt over the shards in turn.
+    The first version starts from slots dealt over the shards in turn.
     """
     per_slot = sizes.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
     slot_bytes = {r.virtual_slot: r.bytes for r in per_slot.collect()}  # one row per slot at most
-    start = previous or {s: s % shards for s in range(slots)}
-    return write_map(spark, rebalance(start, slot_bytes, shards), version, folder)
+    before = read_map(spark, folder)
+    start = {r.in_slot: r.shard for r in before.collect()} if before else {s: s % shards for s in range(slots)}
+    new = sorted(rebalance(start, slot_bytes, shards).items())
+    version = Versions(spark, folder).add(uuid.uuid4().hex, lambda path, _: spark.createDataFrame(new, "in_slot int, shard int")
+                                          .coalesce(1).write.mode("overwrite").parquet(f"{path}/slots"))
+    return read_map(spark, folder, version)
 
 
-def document_shards(spark: SparkSession, tables_dir: str, shards: int = SHARDS) -> DataFrame:
-    """Shard and place in it for every document; shards hold nearly equal bytes.
+def placed(docs: DataFrame, slot_map: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """``doc_id, size, text_crc32, virtual_slot, shard, slot`` of each document.
 
     ``slot`` numbers a shard's documents from 0 without gaps.  It adds the number
     inside the virtual slot to the documents in the shard's earlier virtual slots.
     """
-    docs = read_corpus(spark, tables_dir, "documents").select(
-        "doc_id", virtual_slot().alias("virtual_slot"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + OVERHEAD).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    slot_map = balanced_map(spark, docs, fresh_path(spark, "slot_map"), shards)
+    docs = sized(docs, slots)
     earlier = Window.partitionBy("shard").orderBy("in_slot").rowsBetween(Window.unboundedPreceding, -1)
     counts = docs.groupBy("virtual_slot").agg(F.count(F.lit(1)).alias("documents"))
     starts = counts.join(slot_map, F.col("virtual_slot") == F.col("in_slot")).select(
         "in_slot", "shard", F.coalesce(F.sum("documents").over(earlier), F.lit(0)).alias("start"))
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32"))
     return docs.withColumn("place", place).join(starts, F.col("virtual_slot") == F.col("in_slot")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-        (F.col("start") + F.col("place") - 1).cast("long").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+        "doc_id", "size", "text_crc32", "virtual_slot", "shard", (F.col("start") + F.col("place") - 1).cast("long").alias("slot"))
+
+
+def sized(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """Virtual slot, size and checksum of each document."""
+    return docs.select(
+        "doc_id", virtual_slot(slots).alias("virtual_slot"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + OVERHEAD).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = SHARDS, folder: str | None = None) -> DataFrame:
+    """Shard and place in it for every document; shards hold nearly equal bytes.
+
+    With the ``folder`` of an earlier run the documents keep their shards but for the slots that must move.
+    """
+    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
+    slot_map = balanced_map(spark, sized(docs), folder or fresh_path(spark, "slot_map"), shards)
+    return placed(docs, slot_map).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -5,6 +5,10 @@ Texts are segmented by the most probable path through the lattice of pieces (see
 apart into units of spaces and a word.  Units repeat, so each is segmented once per task and its ids are
 then copied to all its places.
 
+With a vocabulary of unigram scores the ids are those of its own encoder.  A vocabulary trained by merging
+splits texts by its merges instead, so its encoder mostly gives other ids; models trained
+on those need that encoder.
+
 Decoding gives back exactly the text that was encoded, with all white space and
 control characters.  A null text has null ids, and null ids a null text; an empty text has no ids.
 """

@@ -7,7 +7,7 @@ A URL is looked up under its own host and each parent domain that has rules.  Ke
 rules are sorted together; one sweep keeps the stack of rules whose interval is open,
 nested rules on top, and the top is the longest that fits.
 
-A domain with a large share of all URLs is spread over salted copies of its rules.
+A domain with many URLs is spread over salted copies of its rules, one for every ``AT_ONCE`` URLs.
 Equal URLs are judged once.
 
 The host runs from the first ``://`` to the next ``/``, ``?``, ``#`` or the end, and
@@ -35,7 +35,7 @@ RULES = (
     ("com", "/de/", "block"),
 )
 DEFAULT = "allow"
-SALTS = 32
+AT_ONCE = 100_000
 
 
 def with_host_and_path(urls: DataFrame, url: str = "url") -> DataFrame:
@@ -67,10 +67,10 @@ def sweep(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=["host", "path", "domain", "rule_path", "verdict"])
 
 
-def judged(urls: DataFrame, rules: DataFrame, default: str = DEFAULT, salts: int = SALTS) -> DataFrame:
+def judged(urls: DataFrame, rules: DataFrame, default: str = DEFAULT, at_once: int = AT_ONCE) -> DataFrame:
     """``urls`` (with ``host`` and ``path``) with ``rule`` and ``verdict``.
 
-    ``rules`` has ``host, path, verdict`` and may itself be large.
+    ``rules`` has ``host, path, verdict`` and may itself be large.  One sweep takes about ``at_once`` URLs.
     """
     reverse = lambda host: F.concat_ws(".", F.reverse(F.split(host, r"\.")))
     rules = rules.select(reverse("host").alias("domain"), "path", "verdict") \
@@ -79,8 +79,9 @@ def judged(urls: DataFrame, rules: DataFrame, default: str = DEFAULT, salts: int
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat_ws(".", F.slice(labels, 1, n)))
     keys = urls.select("host", "path").distinct().where("host <> ''").select("host", "path", F.explode(parents).alias("domain")) \
         .join(rules.select("domain").distinct(), "domain", "left_semi")
-    lookups = keys.select("domain", F.pmod(F.hash("host", "path"), F.lit(salts)).alias("salt"), "path", "host", F.lit(None).cast("string").alias("verdict"))
-    intervals = rules.select("domain", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"), "path", F.lit(None).cast("string").alias("host"), "verdict")
+    salts = keys.groupBy("domain").agg(F.ceil(F.count(F.lit(1)) / at_once).cast("int").alias("salts"))
+    lookups = keys.join(salts, "domain").select("domain", F.pmod(F.xxhash64("host", "path"), "salts").cast("int").alias("salt"), "path", "host", F.lit(None).cast("string").alias("verdict"))
+    intervals = rules.join(salts, "domain").select("domain", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), "path", F.lit(None).cast("string").alias("host"), "verdict")
     swept = lookups.unionByName(intervals).repartition("domain", "salt") \
         .sortWithinPartitions("domain", "salt", "path", F.col("verdict").isNull()) \
         .mapInPandas(sweep, "host string, path string, domain string, rule_path string, verdict string")

@@ -5,15 +5,17 @@ import itertools
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers.models import Unigram
 
 import corpus_pipeline
 from prodlens.llm import exact_dedup, mixing, near_dedup, passages, scoring, search, sharding, tokens, toxicity, url_rules
-from prodlens.llm.pieces import Lattice, load_vocabulary
+from prodlens.llm.pieces import Lattice, Vocabulary, load_vocabulary
 
 DOCS = "doc_id bigint, text string, lang string, source string, size int"
 
@@ -276,7 +278,7 @@ def test_url_rules(spark):
             "http://z.com/de/1#t", "http://com/fr/", "http://u.net/fr/", "http://example.org/es", "http://a.example.org/es/x"]
     listed = spark.createDataFrame(list(url_rules.RULES), "host string, path string, verdict string")
     pages = url_rules.with_host_and_path(spark.createDataFrame(list(enumerate(urls + urls[:2])), "page_id bigint, url string"))
-    got = {r.page_id: r for r in url_rules.judged(pages, listed, salts=3).collect()}
+    got = {r.page_id: r for r in url_rules.judged(pages, listed, at_once=2).collect()}
     for i, r in got.items():
         fits = [(len(h + p), h + p, v) for h, p, v in url_rules.RULES if ("." + r.host).endswith("." + h) and r.path.startswith(p)]
         assert (r.rule, r.verdict) == (max(fits)[1:] if fits else (None, "allow")), urls[i % len(urls)]
@@ -315,3 +317,46 @@ def test_pipeline_stages(spark, odd, scratch):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, scratch).columns == docs.columns
     assert corpus_pipeline.run(spark, scratch).where("token_ids IS NULL AND text IS NOT NULL").count() == 0
+
+
+def test_unigram_ids_equal_those_of_the_usual_encoder(spark):
+    """A small made-up vocabulary of scores, read by another library's encoder too."""
+    draw = random.Random(12)
+    pieces = sorted({"▁", *"abcd", *(draw.choice(["", "▁"]) + "".join(draw.choices("abcd", k=draw.randrange(1, 5))) for _ in range(60))})
+    scores = [-draw.uniform(2, 9) - (len(p) == 1) * 4 for p in pieces]
+    usual = Unigram([("<unk>", -99.0), *zip(pieces, scores)], 0)
+    vocabulary = Vocabulary([p.replace("▁", " ") for p in pieces], np.arange(1, len(pieces) + 1), np.array(scores), np.arange(1000, 1256), -99.0)
+    texts = [" ".join("".join(draw.choices("abcd", k=draw.randrange(1, 12))) for _ in range(draw.randrange(1, 9))) for _ in range(50)]
+    got = {r.doc_id: r.token_ids for r in tokens.encoded(documents(spark, list(enumerate(texts))), vocabulary).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == [usual.token_to_id(t.value) for word in text.split() for t in usual.tokenize("▁" + word)]
+
+
+def test_slot_map_is_edited_from_version_to_version(spark, odd, nothing, scratch):
+    def shards_after(docs, shards):
+        slot_map = sharding.balanced_map(spark, sharding.sized(docs, 64), scratch, shards, 64)
+        return slot_map, sharding.placed(docs, slot_map, 64).collect()
+
+    docs = documents(spark, list(enumerate(sentences(13, 400))))
+    first, rows = shards_after(docs, 4)
+    sizes, of_slots = Counter(), Counter()
+    for r in rows:
+        sizes[r.shard] += r.size
+        of_slots[r.virtual_slot] += r.size
+    # Whole slots move, so shards come as near as the size of one.
+    assert len(rows) == 400 and max(sizes.values()) - min(sizes.values()) < max(of_slots.values())
+    for shard in range(4):
+        assert sorted(r.slot for r in rows if r.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
+    before = dict(map(tuple, first.collect()))
+    grown, rows = shards_after(docs, 5)
+    moved = {s for s, shard in map(tuple, grown.collect()) if before[s] != shard}
+    assert {r.shard for r in rows} == set(range(5)) and len(moved) < 64 / 3
+    assert dict(map(tuple, sharding.read_map(spark, scratch, 1).collect())) == before
+
+    # Null texts, repeated rows and ids; then a table without rows leaves the map as it was.
+    _, rows = shards_after(odd, 5)
+    expected = Counter((r.doc_id, len((r.text or "").encode()) + 8, zlib.crc32((r.text or "").encode())) for r in odd.collect())
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == expected
+    last = sharding.read_map(spark, scratch).collect()
+    empty, rows = shards_after(nothing, 5)
+    assert not rows and sorted(empty.collect()) == sorted(last)
