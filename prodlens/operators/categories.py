@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.functions import category as cat
-from prodlens.session import shared_dir
+from prodlens.session import stored
 
 # DuckDB text of the node parser, over category_paths.
 CATEGORY_NODES_SQL = """
@@ -178,13 +178,13 @@ def category_full_closure(category_paths: DataFrame) -> DataFrame:
     Level-by-level expansion: pairs found at depth d are joined to the parent
     links once to give depth d + 1, keeping only pairs not seen before (an anti
     join), until no new pair appears.  Every node pairs with itself at depth 0.
-    The working set is checkpointed to the shared folder every few levels.
+    Every level is written to the shared folder, so no plan grows with the depth.
     """
-    links = parent_links(category_paths).persist()
+    links = stored(parent_links(category_paths), "parent_links")
     nodes = (category_paths.select(F.explode(cat.path_node_ids(F.col("path"))).alias("parent_id")).distinct()
              .select("parent_id", F.col("parent_id").alias("child_id"), F.lit(0).alias("depth")))
     seen = nodes.unionByName(links.select("parent_id", "child_id", F.lit(1).alias("depth")))
-    seen = seen.groupBy("parent_id", "child_id").agg(F.min("depth").alias("depth")).persist()
+    seen = stored(seen.groupBy("parent_id", "child_id").agg(F.min("depth").alias("depth")), "closure")
     frontier = seen.where(F.col("depth") == 1)
     step = links.select(F.col("parent_id").alias("via"), F.col("child_id").alias("next"))
     for depth in count(2):
@@ -192,14 +192,10 @@ def category_full_closure(category_paths: DataFrame) -> DataFrame:
                .select("parent_id", F.col("next").alias("child_id")).distinct()
                .join(seen.select("parent_id", "child_id"), ["parent_id", "child_id"], "left_anti")
                .withColumn("depth", F.lit(depth)))
-        if depth % 4 == 0:
-            shared_dir(category_paths.sparkSession)
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.persist()
+        new = stored(new, "closure")
         if new.isEmpty():
             break
-        seen = seen.unionByName(new).persist()
+        seen = seen.unionByName(new)
         frontier = new
     return seen.select("parent_id", "child_id", F.col("depth").cast("int").alias("depth"))
 

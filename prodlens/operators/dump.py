@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from prodlens.functions import category as cat
 from prodlens.functions import text as tx
+from prodlens.session import stored
 
 # Lines per block of the segmented scan; bounds the rows of any one window task.
 LINE_BLOCK = 1 << 16
@@ -344,15 +345,12 @@ class ParsedDump:
         self.lines = scan_lines(meta_lines, block)
         self.records = record_faults(records(self.lines))
 
-    def persist(self) -> "ParsedDump":
-        self.lines = self.lines.persist()
-        self.records = self.records.persist()
+    def stored(self) -> "ParsedDump":
+        """Write the line scan and the records once, for callers that derive several tables from them."""
+        self.lines = stored(self.lines, "dump_lines")
+        self.records = stored(record_faults(records(self.lines)), "dump_records")
         return self
 
-    def unpersist(self) -> None:
-        self.lines.unpersist()
-        self.records.unpersist()
-
     @property
     def valid(self) -> DataFrame:
         return valid_records(self.records)

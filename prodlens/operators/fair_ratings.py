@@ -11,32 +11,23 @@ by the weight bounds the error of every product; the steps end when that bound i
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prodlens.session import fresh_path
+from prodlens.session import stored
 
 COLUMNS = "product string, rating_count bigint, avg_rating double, adjusted_rating double"
 
 
-def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    path = os.path.join(folder, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def adjusted_product_ratings(reviews: DataFrame, weight: float = 5.0, error: float = 1e-5, most_steps: int = 1000) -> DataFrame:
     """Per product of ``reviews`` with a rating: ``rating_count``, plain mean and adjusted rating, right within ``error``."""
-    spark, folder = reviews.sparkSession, fresh_path(reviews.sparkSession, "adjusted_ratings")
     rated = reviews.where("rating IS NOT NULL")
     mean = rated.agg(F.avg("rating")).first()[0]
     if mean is None:
-        return spark.createDataFrame([], COLUMNS)
+        return reviews.sparkSession.createDataFrame([], COLUMNS)
     # All ratings that a customer gave a product count as one row.
-    pairs = _stored(rated.groupBy("customer_id", "product").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - mean).alias("above")), folder, "pairs")
-    customers = _stored(pairs.groupBy("customer_id").agg((F.sum("n") + weight).alias("size"), F.sum("above").alias("above")), folder, "customers")
+    pairs = stored(rated.groupBy("customer_id", "product").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - mean).alias("above")), "rating_pairs")
+    customers = stored(pairs.groupBy("customer_id").agg((F.sum("n") + weight).alias("size"), F.sum("above").alias("above")), "rating_customers")
 
     def explained(by_customer: DataFrame) -> DataFrame:
         """Per product, what the leniencies ``b`` of its customers add up to."""
@@ -45,8 +36,8 @@ def adjusted_product_ratings(reviews: DataFrame, weight: float = 5.0, error: flo
     products = pairs.groupBy("product").agg((F.sum("n") + weight).alias("size"), F.sum("above").alias("above"))
     start = products.join(explained(customers.select("customer_id", (F.col("above") / F.col("size")).alias("b"))), "product")
     residual = F.col("above") - F.col("part")
-    state = _stored(start.select("product", "size", "above", F.lit(0.0).alias("quality"), residual.alias("residual"),
-                                 (residual / F.col("size")).alias("direction")), folder, "step-0")
+    state = stored(start.select("product", "size", "above", F.lit(0.0).alias("quality"), residual.alias("residual"),
+                                 (residual / F.col("size")).alias("direction")), "rating_step")
     squares = F.sum(F.col("residual") * F.col("residual") / F.col("size"))
     left, worst = state.agg(squares, F.max(F.abs("residual"))).first()
     step = 0
@@ -57,7 +48,7 @@ def adjusted_product_ratings(reviews: DataFrame, weight: float = 5.0, error: flo
         sums = pairs.select("customer_id", "product", "n").join(state.select("product", "direction"), "product") \
             .groupBy("customer_id").agg(F.sum(F.col("n") * F.col("direction")).alias("sum"))
         back = explained(sums.join(customers, "customer_id").select("customer_id", (F.col("sum") / F.col("size")).alias("b")))
-        state = _stored(state.join(back, "product").withColumn("image", F.col("size") * F.col("direction") - F.col("part")).drop("part"), folder, f"image-{step}")
+        state = stored(state.join(back, "product").withColumn("image", F.col("size") * F.col("direction") - F.col("part")).drop("part"), "rating_step")
         length = left / state.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]
         state = state.select("product", "size", "above", (F.col("quality") + length * F.col("direction")).alias("quality"),
                              (F.col("residual") - length * F.col("image")).alias("residual"), "direction")

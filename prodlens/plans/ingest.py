@@ -1,6 +1,6 @@
 """Turn raw dump lines into the validated catalog.
 
-Parse once (the line scan is persisted and shared by every output), check keys
+Parse once (the line scan is written and shared by every output), check keys
 and references before anything is written, quarantine malformed records, write
 the seven tables by overwriting them (so a rerun, also after a stop part way,
 leaves the same tables) and register the three views.
@@ -108,22 +108,19 @@ def write_catalog(spark: SparkSession, meta_lines: DataFrame, out_dir: str, stri
     or domain check finds a row; lenient mode keeps the first record per product key and
     one row per repeated link, and writes what the checks find to ``_violations``.
     """
-    parsed = dp.ParsedDump(meta_lines).persist()
-    try:
-        catalog = build_catalog(parsed, lenient=not strict)
-        found = violations(parsed, catalog)
-        if not strict:
-            found.write.mode("overwrite").parquet(os.path.join(out_dir, "_violations"))
-        elif not found.isEmpty():
-            raise IntegrityError("key, reference or domain violations found; nothing written")
-        parsed.malformed_records().write.mode("overwrite").parquet(os.path.join(out_dir, "_quarantine"))
-        for name, df in catalog.tables().items():
-            # Review rows clustered by product: lookups by product skip row groups.
-            if name == "reviews":
-                df = df.sortWithinPartitions("product", "review_id")
-            df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    finally:
-        parsed.unpersist()
+    parsed = dp.ParsedDump(meta_lines).stored()
+    catalog = build_catalog(parsed, lenient=not strict)
+    found = violations(parsed, catalog)
+    if not strict:
+        found.write.mode("overwrite").parquet(os.path.join(out_dir, "_violations"))
+    elif not found.isEmpty():
+        raise IntegrityError("key, reference or domain violations found; nothing written")
+    parsed.malformed_records().write.mode("overwrite").parquet(os.path.join(out_dir, "_quarantine"))
+    for name, df in catalog.tables().items():
+        # Review rows clustered by product: lookups by product skip row groups.
+        if name == "reviews":
+            df = df.sortWithinPartitions("product", "review_id")
+        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     return read_catalog(spark, out_dir)
 
 

@@ -44,16 +44,12 @@ def merge_delivery(products: DataFrame, reviews: DataFrame, meta_lines: DataFram
     way leaves the same result.
     """
     parsed = dp.ParsedDump(meta_lines)
+    if out_dir is not None:
+        parsed = parsed.stored()
     delivered = first_record_per_key(parsed.products_in_order())
-    catalog = cat.catalog_products(products)
-    merged = merge_products(catalog, delivered)
+    merged = merge_products(cat.catalog_products(products), delivered)
     if out_dir is not None:
-        parsed.persist()
-        try:
-            parsed.malformed_records().write.mode("overwrite").parquet(os.path.join(out_dir, "_quarantine"))
-            merged.write.mode("overwrite").parquet(os.path.join(out_dir, "products"))
-            merge_reviews(reviews, delivered, parsed.reviews()) \
-                .write.mode("overwrite").parquet(os.path.join(out_dir, "reviews"))
-        finally:
-            parsed.unpersist()
+        parsed.malformed_records().write.mode("overwrite").parquet(os.path.join(out_dir, "_quarantine"))
+        merged.write.mode("overwrite").parquet(os.path.join(out_dir, "products"))
+        merge_reviews(reviews, delivered, parsed.reviews()).write.mode("overwrite").parquet(os.path.join(out_dir, "reviews"))
     return merged

@@ -40,7 +40,7 @@ class StoredTotals:
 
     def deliver(self, name: str, meta_lines: DataFrame) -> None:
         """Replace the reviews of every product the delivery has a valid record for."""
-        parsed = ParsedDump(meta_lines)
+        parsed = ParsedDump(meta_lines).stored()
         self._add(name, tot.with_delivery(self.current(), parsed.products(), parsed.reviews()), parsed.malformed_records())
 
     def rating_count(self) -> DataFrame:
