@@ -458,7 +458,8 @@ def catalog_dashboard(spark: SparkSession, tables_dir: str, asin: str = rep.DEFA
     """Write the eight reports of one product; the catalog and review totals they share are written once before."""
     t = Tables(spark, tables_dir)
     catalog = _written(spark, cat.catalog_products(t.products), "dashboard_catalog")
-    totals = _written(spark, tot.review_totals(t.reviews), "dashboard_totals")
+    totals = tot.review_totals(t.reviews).select("product", "customer_id", "review_count", "helpful_count", "helpful_sum")
+    totals = _written(spark, totals, "dashboard_totals")
     return dash.deliver(dash.dashboard(catalog, t.reviews, t.similar_raw, t.category_paths, totals, asin),
                         fresh_path(spark, "dashboard"))
 
