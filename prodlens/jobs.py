@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prodlens.operators import affinity, fair_ratings, pages
 from prodlens.operators import catalog as cat
+from prodlens.operators import communities as com
 from prodlens.operators import deliveries as deliv
 from prodlens.operators import dump as dp
 from prodlens.operators import graph as gr
@@ -337,6 +338,11 @@ def similar_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.similar_components(cat.resolve_similar(t.similar_raw, t.products), t.products)
 
 
+def similar_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return com.similar_communities(cat.resolve_similar(t.similar_raw, t.products), t.products)
+
+
 def similar_hop_distance(spark: SparkSession, tables_dir: str, asin: str = rep.DEFAULT_ASIN) -> DataFrame:
     return gr.similar_hop_distance(resolve_similar(spark, tables_dir), asin)
 
