@@ -11,12 +11,10 @@ the first of them in order of frequency, as many as it may lack plus one.  A pas
 that many documents quote is frequent and hardly ever among these.  Only documents that
 share an entry, directly or in a chain, can link.
 
-Deciding who does.  The sets of such a chain meet in one task and are searched by
-T-occurrence: a new set needs T shingles in common with an earlier one, so the lists of its
-T-1 most frequent shingles are set aside, the short inverted lists are heap-merged, and only
-documents found there are probed for the long ones by binary search.  Documents already
-in the same group are not compared again, so a group of n copies costs about n probes.
-A chain too large for a task is cut into blocks, and every two blocks meet.
+Deciding who does.  The sets of such a chain meet in one task.  Inverted lists tell which
+earlier sets hold each shingle of a new one, and one count over them gives what it shares with
+all of them at once.  Large groups of near copies have as many pairs as their size squared, so
+these counts are done on whole arrays.  A chain too large for a task is cut into blocks, and every two blocks meet.
 
 A text with fewer words than a shingle needs is one shingle; one without words, or null,
 has no set and links with nothing.  Repeated rows and equal sets form a group.  Rows with
@@ -25,10 +23,7 @@ a null or repeated id count as documents of their own, and a null id comes last
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -144,44 +139,33 @@ def _filed(similarity: float):
 
 
 def similar_groups(sets: list[np.ndarray], sizes: list[int], similarity: float) -> list[int]:
-    """For each sorted set the number of one member of its group: T-occurrence search.
+    """For each set the number of one member of its group, by counting in inverted lists.
 
     ``sizes`` also count elements that no other set has.  Sets are taken by growing size,
     so an earlier one shares at least ``similarity`` times the new one's size, or is not
     similar.
     """
-    order = sorted(range(len(sets)), key=lambda i: sizes[i])
-    sets, sizes = [sets[i] for i in order], [sizes[i] for i in order]
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    holders: dict[int, list[int]] = defaultdict(list)
-    for new, own in enumerate(sets):
-        shingles = own.tolist()
-        least = int(np.ceil(similarity * sizes[new] - 1e-9))
-        met = sorted((s for s in shingles if s in holders), key=lambda s: len(holders[s]))
-        if len(met) >= least:
-            short = len(met) - least + 1
-            long = np.array(met[short:], np.int64)
-            for other, times in groupby(heapq.merge(*(holders[s] for s in met[:short]))):
-                if find(other) == find(new):
-                    continue
-                theirs = sets[other]
-                at = np.minimum(np.searchsorted(theirs, long), len(theirs) - 1)
-                shared = sum(1 for _ in times) + int((theirs[at] == long).sum())
-                if shared >= similarity * (sizes[new] + sizes[other] - shared) - 1e-9:
-                    root[find(new)] = find(other)
-        for s in shingles:
-            holders[s].append(new)
-    group = [0] * len(sets)
-    for place, i in enumerate(order):
-        group[i] = order[find(place)]
-    return group
+    order = np.argsort(sizes, kind="stable")
+    sizes, held = np.asarray(sizes)[order], np.array([len(sets[i]) for i in order])
+    _, shingle, holders = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    lists = np.repeat(np.arange(len(sets)), held)[np.argsort(shingle, kind="stable")]
+    begin = np.cumsum(holders) - holders
+    end = begin.copy()  # of what earlier sets have put into each list
+    group = np.arange(len(sets))
+    members = [[i] for i in range(len(sets))]
+    for new, own in enumerate(np.split(shingle, np.cumsum(held)[:-1])):
+        met = own[end[own] > begin[own]]
+        if len(met) >= max(1, similarity * sizes[new] - 1e-9):
+            shared = np.bincount(np.concatenate([lists[i:j] for i, j in zip(begin[met].tolist(), end[met].tolist())]))
+            similar = shared >= similarity * (sizes[new] + sizes[:len(shared)] - shared) - 1e-9
+            for other in np.unique(group[:len(shared)][similar]).tolist():
+                less, more = sorted((int(group[new]), other), key=lambda g: len(members[g]))
+                group[members[less]] = more
+                members[more] += members[less]
+        end[own] += 1
+    found = np.empty(len(sets), int)
+    found[order] = order[group]
+    return found.tolist()
 
 
 def near_groups(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY,

@@ -5,6 +5,7 @@ import itertools
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -285,6 +286,19 @@ def test_url_rules(spark):
     assert len(got) == 13 and got[0].host == "a.example.org" and got[0].path == "/es/x" and got[5].host == ""
 
 
+def test_large_group_of_near_copies():
+    """Sets just too different to link, and one chain of links through as many: all pairs are told apart in a few seconds."""
+    draw = np.random.default_rng(5)
+    common, own = np.arange(400), 1000 + np.arange(800 * 40).reshape(800, 40)
+    apart = [np.concatenate([np.sort(draw.choice(common, 360, replace=False)), more]) for more in own]
+    linked = [np.arange(5000 + 5 * i, 5400 + 5 * i) for i in range(800)]
+    sets = [*apart, *linked]
+    begin = time.process_time()
+    groups = near_dedup.similar_groups(sets, [len(s) for s in sets], 0.85)
+    assert time.process_time() - begin < 6
+    assert len(set(groups[:800])) == 800 and len(set(groups[800:])) == 1 and not set(groups[:800]) & set(groups[800:])
+
+
 def test_null_and_repeated_ids(spark):
     """Each row counts for itself, under the id it came with."""
     long = sentences(11, 1, 150)[0]
