@@ -5,15 +5,22 @@ For a threshold t, two sets with Jaccard similarity >= t must share a word among
 the first ``n - ceil(t * n) + 1`` words of each, when every set is ordered by one
 global order.  Ordering words by (document frequency, word) puts rare words in
 the prefixes, so candidate pairs come from equi-joins on rare words instead of
-all pairs; candidates are then verified with the exact index.  Only pairs at or
-above t are returned, so the result is exact for that threshold.
+all pairs.
+
+In a large catalog even rare words stand in many titles, so candidates must agree in more than
+one word.  Similar sets differ in at most k words, k growing with their sizes.  When all words are
+dealt by hash over k + 1 parts, at least one part of both sets is the same, and titles
+meet only if they share a prefix word and a whole part.  Candidates are then verified with the exact
+index.  Only pairs at or above t are returned, so the result is exact for that threshold.
 
 Titles with the same word set are searched as one; their pairs are added at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import log
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.operators.catalog import CATALOG_CTE_SQL
@@ -28,10 +35,25 @@ def title_words(catalog: DataFrame, min_words: int = 5) -> DataFrame:
             .where(F.size("words") >= min_words))
 
 
-def title_near_duplicates(catalog: DataFrame, threshold: float = 0.9, min_words: int = 5) -> DataFrame:
-    """Pairs asin_a < asin_b whose title word sets have Jaccard similarity >= ``threshold``."""
-    titles = title_words(catalog, min_words)
-    docs = titles.groupBy("words").agg(F.min("asin").alias("asin"))
+def _same_parts(words: Column, threshold: float) -> Column:
+    """Hashes of the parts of a word set; two similar but different sets have at least one in common.
+
+    The number of parts depends on the sizes of both sets, so a set is dealt for two bands of sizes: similar
+    sets lie in the same band or in neighbouring ones.  A set too small to be similar to another has no parts.
+    """
+    n, differing = F.size(words), (1 - threshold) / (1 + threshold)
+    step = log(1 / threshold) + 1e-9
+    band = F.floor(F.log(n) / F.lit(step))
+
+    def dealt(band: Column) -> Column:
+        parts = F.floor(F.lit(2 * differing) * F.exp((band + 2) * F.lit(step)) + F.lit(1e-9)) + 1
+        return F.transform(F.sequence(F.lit(0).cast("bigint"), parts - 1), lambda part: F.xxhash64(
+            band, part, F.array_sort(F.filter(words, lambda w: F.pmod(F.xxhash64(w), parts) == part))))
+    return F.when(F.lit(differing) * (2 * n + 1) + F.lit(1e-9) >= 1, F.concat(dealt(band - 1), dealt(band)))
+
+
+def candidate_pairs(docs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs asin_a < asin_b of ``docs``, whose ``words`` all differ, that may reach ``threshold``: no pair that does is missing."""
     exploded = docs.select("asin", F.explode("words").alias("word"))
     freq = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     ranked = (exploded.join(freq, "word")
@@ -39,17 +61,24 @@ def title_near_duplicates(catalog: DataFrame, threshold: float = 0.9, min_words:
               .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ordered")))
     n = F.size("ordered")
     prefix_len = n - F.ceil(n * F.lit(threshold)).cast("int") + 1
-    prefixes = ranked.select("asin", n.alias("n"),
-                             F.explode(F.slice("ordered", 1, prefix_len)).alias("p"))
-    prefixes = prefixes.select("asin", "n", F.col("p.word").alias("word"))
-    a = prefixes.select(F.col("asin").alias("asin_a"), F.col("n").alias("na"), "word")
-    b = prefixes.select(F.col("asin").alias("asin_b"), F.col("n").alias("nb"), "word")
+    prefixes = (ranked.select("asin", n.alias("n"), F.slice("ordered.word", 1, prefix_len).alias("prefix"),
+                              F.explode(_same_parts(F.col("ordered.word"), threshold)).alias("part"))
+                .select("asin", "n", "part", F.explode("prefix").alias("word")))
+    a = prefixes.select(F.col("asin").alias("asin_a"), F.col("n").alias("na"), "word", "part")
+    b = prefixes.select(F.col("asin").alias("asin_b"), F.col("n").alias("nb"), "word", "part")
     # Size filter: |A| >= t |B| and |B| >= t |A| are necessary for J >= t.
-    candidates = (a.join(b, "word")
-                  .where((F.col("asin_a") < F.col("asin_b"))
-                         & (F.col("na") >= F.col("nb") * F.lit(threshold))
-                         & (F.col("nb") >= F.col("na") * F.lit(threshold)))
-                  .select("asin_a", "asin_b").distinct())
+    return (a.join(b, ["word", "part"])
+            .where((F.col("asin_a") < F.col("asin_b"))
+                   & (F.col("na") >= F.col("nb") * F.lit(threshold))
+                   & (F.col("nb") >= F.col("na") * F.lit(threshold)))
+            .select("asin_a", "asin_b").distinct())
+
+
+def title_near_duplicates(catalog: DataFrame, threshold: float = 0.9, min_words: int = 5) -> DataFrame:
+    """Pairs asin_a < asin_b whose title word sets have Jaccard similarity >= ``threshold``."""
+    titles = title_words(catalog, min_words)
+    docs = titles.groupBy("words").agg(F.min("asin").alias("asin"))
+    candidates = candidate_pairs(docs, threshold)
     wa = docs.select(F.col("asin").alias("asin_a"), F.col("words").alias("wa"))
     wb = docs.select(F.col("asin").alias("asin_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))

@@ -1,5 +1,7 @@
 """Graph algorithms against brute force on small graphs the test builds."""
 
+import random
+
 import numpy as np
 
 import pytest
@@ -87,6 +89,19 @@ def test_near_duplicates_match_all_pairs(spark):
         assert abs(got[k] - expect[k]) < 1e-12
 
 
+def test_titles_of_common_words_meet_only_when_alike(spark):
+    """Invented titles of few different words: every word stands in hundreds of them, but hardly any two are alike."""
+    draw = random.Random(3)
+    titles = {tuple(sorted(draw.sample(range(60), draw.randint(8, 24)))) for _ in range(3000)}
+    titles |= {t[1:] for t in list(titles)[:200]} | {(*t[:-1], 60) for t in list(titles)[:200]}
+    sets = [set(t) for t in titles]
+    catalog = spark.createDataFrame([(f"{i:04}", " ".join(f"w{w}" for w in t)) for i, t in enumerate(titles)], "asin string, title string")
+    got = {(int(r.asin_a), int(r.asin_b)) for r in sim.title_near_duplicates(catalog).collect()}
+    assert got == {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 10 * len(a & b) >= 9 * len(a | b)}
+    assert len(got) > 200
+    assert sim.candidate_pairs(sim.title_words(catalog), 0.9).count() < 3 * len(titles)
+
+
 @pytest.mark.parametrize("size", [300, 1000])
 def test_components_of_long_chains(spark, size):
     """The least key lies at one end and the others fall towards it: labels travel the whole chain."""
