@@ -96,3 +96,13 @@ def test_library_stands_without_its_corpus_part():
     package = Path(prodlens.__file__).parent
     sources = [p for p in package.rglob("*.py") if "llm" not in p.relative_to(package).parts]
     assert sources and not [p for p in sources if re.search(r"^\s*(from|import) .*\bllm\b", p.read_text(), re.M)]
+
+
+def test_few_strong_tastes_share_a_block(spark):
+    """One user in a hundred has large factors; they must not widen what the blocks of all others are compared with."""
+    users = spark.range(20 * learn.USERS_AT_ONCE).select(
+        F.col("id").cast("int").alias("user"), F.lit(0.3).alias("cutoff"),
+        F.array(F.when(F.col("id") % 100 == 7, 1.0).otherwise(0.01).cast("float")).alias("features"))
+    blocks = learn._user_blocks(users).select(F.size("users").alias("n"), "users_norm").collect()
+    assert sum(b.n for b in blocks) == 20 * learn.USERS_AT_ONCE
+    assert sum(b.n for b in blocks if b.users_norm > 0.5) <= 2 * learn.USERS_AT_ONCE
