@@ -3,6 +3,8 @@
 import os
 from collections import Counter, defaultdict
 
+import pandas as pd
+
 from prodlens import jobs
 from prodlens.operators import communities as com
 
@@ -66,3 +68,16 @@ def test_catalog_communities_keep_the_rules(spark, data_root):
     found = jobs.similar_communities(spark, folder).collect()
     products = {r.asin for r in jobs.Tables(spark, folder).products.select("asin").collect()}
     assert_right({r.asin: r.community for r in found}, [tuple(r) for r in jobs.resolve_similar(spark, folder).collect()], products)
+
+
+def test_whole_communities_join_within_a_block():
+    """Along a path of 60 vertices moves of single ones end early, so communities must join before the block is handed back."""
+    links = [(a, b) for a in range(60) for b in (a - 1, a + 1) if 0 <= b < 60]
+    k = Counter(a for a, _ in links)
+    rows = pd.DataFrame([(a, k[a], a, k[a], b, b, k[b], 1) for a, b in links], columns=["u", "k", "com", "total", "v", "other", "other_total", "w"])
+    got = dict(com._swept(rows, len(links)).itertuples(index=False))
+    total = Counter()
+    for v, c in got.items():
+        total[c] += k[v]
+    between = Counter((got[a], got[b]) for a, b in links if got[a] != got[b])
+    assert between and all(len(links) * n <= total[a] * total[b] for (a, b), n in between.items())
