@@ -148,17 +148,17 @@ def similar_pagerank(links: DataFrame, products: DataFrame, damping: float = 0.8
     until the total absolute change falls below ``tol``.  Ranks that still change more
     after ``max_steps`` steps are an error.
     """
-    vertices = products.select(F.col("asin").alias("u")).distinct()
-    vertices = _cut(vertices, 0)
+    # Numbers stand for the products, and links and ranks are dealt by them once, so that a step moves only what links pass on.
+    parts = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vertices = _cut(products.select("asin").distinct().withColumn("u", F.monotonically_increasing_id()), 0)
     n = vertices.count()
     edges = (links.where(F.col("product_asin") != F.col("similar_asin"))
-             .select(F.col("product_asin").alias("u"), F.col("similar_asin").alias("v"))
-             .join(vertices, "u", "left_semi")
-             .join(vertices.withColumnRenamed("u", "v"), "v", "left_semi"))
+             .join(vertices.withColumnRenamed("asin", "product_asin"), "product_asin")
+             .join(vertices.select(F.col("asin").alias("similar_asin"), F.col("u").alias("v")), "similar_asin").select("u", "v"))
     out = edges.groupBy("u").agg(F.count(F.lit(1)).alias("out"))
-    edges = _cut(edges.join(out, "u").select("u", "v", (F.lit(1.0) / F.col("out")).alias("w")), 0)
-    ranks = _cut(vertices.join(out, "u", "left").select("u", F.lit(1.0 / n).alias("r"),
-                                                       F.col("out").isNull().alias("dangling")), 0)
+    edges = edges.join(out, "u").select("u", "v", (F.lit(1.0) / F.col("out")).alias("w")).repartition(parts, "u").persist()
+    ranks = vertices.join(out, "u", "left").select("u", F.lit(1.0 / n).alias("r"), F.col("out").isNull().alias("dangling")) \
+        .repartition(parts, "u").persist()
     dangling_mass = ranks.where("dangling").agg(F.sum("r")).first()[0] or 0.0
     for step in range(1, max_steps + 1):
         contrib = edges.join(ranks.select("u", "r"), "u").groupBy("v").agg(F.sum(F.col("r") * F.col("w")).alias("s"))
@@ -177,4 +177,5 @@ def similar_pagerank(links: DataFrame, products: DataFrame, damping: float = 0.8
             break
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_steps} steps")
-    return ranks.select(F.col("u").alias("asin"), F.col("r").alias("rank"))
+    edges.unpersist()
+    return ranks.join(vertices, "u").select("asin", F.col("r").alias("rank"))
