@@ -14,26 +14,32 @@ from pyspark.sql import functions as F
 from prodlens.functions import category as cat
 from prodlens.operators.categories import CATEGORY_NODES_SQL, LEAF_LINKS_SQL
 from prodlens.schemas import KEY_MAX_CHARS
+from prodlens.session import tasks_for
 
 
-def _key_violations(df: DataFrame, relation: str, keys: list[str]) -> DataFrame:
+def _key_violations(df: DataFrame, relation: str, keys: list[str], rows: int | None) -> DataFrame:
+    """Mostly every row has a key of its own, so a task holds as many groups as it gets rows; their number is bounded."""
+    tasks = tasks_for(df.sparkSession, df.count() if rows is None else rows)
     parts = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
+    return (df.select(*keys).repartition(tasks, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
             .where((F.col("occurrences") > 1) | any_null)
             .select(F.lit(relation).alias("relation"), F.concat_ws("|", *parts).alias("key_text"),
                     "occurrences"))
 
 
 def check_primary_keys(products: DataFrame, reviews: DataFrame, similar_raw: DataFrame,
-                       category_paths: DataFrame) -> DataFrame:
-    """Key values held by more than one row, or with a NULL part, per keyed relation."""
+                       category_paths: DataFrame, rows: int | None = None) -> DataFrame:
+    """Key values held by more than one row, or with a NULL part, per keyed relation.
+
+    ``rows`` is about how many rows the largest relation has; without it they are counted.
+    """
     links = category_paths.select("asin", cat.leaf_id(F.col("path")).alias("leaf_category"))
     checks = [
-        _key_violations(products, "products", ["asin"]),
-        _key_violations(reviews, "reviews", ["review_id"]),
-        _key_violations(similar_raw, "similar_raw", ["product_asin", "similar_asin"]),
-        _key_violations(links, "category_links", ["asin", "leaf_category"]),
+        _key_violations(products, "products", ["asin"], rows),
+        _key_violations(reviews, "reviews", ["review_id"], rows),
+        _key_violations(similar_raw, "similar_raw", ["product_asin", "similar_asin"], rows),
+        _key_violations(links, "category_links", ["asin", "leaf_category"], rows),
     ]
     return reduce(DataFrame.unionByName, checks)
 

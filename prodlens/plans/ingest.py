@@ -76,7 +76,7 @@ def build_catalog(parsed: dp.ParsedDump, lenient: bool = True) -> Catalog:
 def violations(parsed: dp.ParsedDump, catalog: Catalog) -> DataFrame:
     """Key, reference and domain violations of the relations a load would write."""
     paths = parsed.category_paths()
-    keys = integ.check_primary_keys(catalog.products, catalog.reviews, catalog.similar_raw, paths)
+    keys = integ.check_primary_keys(catalog.products, catalog.reviews, catalog.similar_raw, paths, rows=parsed.lines.count())
     refs = integ.check_foreign_keys(catalog.products, catalog.reviews, catalog.similar_raw, paths)
     limits = integ.check_domains(catalog.products, catalog.reviews, catalog.similar_raw, paths)
     return (keys.select(F.col("relation").alias("check"), F.col("key_text").alias("value"), "occurrences")
