@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from prodlens.operators.catalog import CATALOG_CTE_SQL, RESOLVE_SIMILAR_SQL
 from prodlens.operators.categories import CATEGORY_CLOSURE_SQL, PRODUCT_LEAF_CATEGORIES_SQL
+from prodlens.session import tasks_for
 
 CONTENT = ["product", "review_date", "customer_id", "rating", "votes", "helpful"]
 REVIEW_COLUMNS = ["review_id"] + CONTENT
@@ -61,12 +62,13 @@ def with_latest_before(reviews: DataFrame, block: int = REVIEW_BLOCK) -> DataFra
     A segmented running maximum: within blocks of review ids the window is bounded
     by ``block`` rows, and the maxima of earlier blocks come from a per-(product,
     block) summary, so even a product holding a large share of all rows is spread
-    over many tasks.
+    over many tasks, whose number follows that of the rows.
     """
     dated = reviews.where(F.col("review_date").isNotNull()).withColumn("blk", F.floor(F.col("review_id") / F.lit(block)))
     within = Window.partitionBy("product", "blk").orderBy("review_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    scanned = dated.withColumn("in_block_max", F.max("review_date").over(within))
+    tasks = tasks_for(reviews.sparkSession, reviews.count())
+    scanned = dated.repartition(tasks, "product", "blk").withColumn("in_block_max", F.max("review_date").over(within))
     earlier = Window.partitionBy("product").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (dated.groupBy("product", "blk").agg(F.max("review_date").alias("block_max"))
               .withColumn("before_block", F.max("block_max").over(earlier))

@@ -89,12 +89,14 @@ def end_of_arrivals(spark: SparkSession, last_day: date, lateness_days: int = 30
     return spark.createDataFrame([(*[None] * 2, day, *[None] * 4, day)], ARRIVALS)
 
 
-def stream_daily_rating_watermark(arrivals: DataFrame, out_dir: str, checkpoint: str, lateness_days: int = 30) -> DataFrame:
+def stream_daily_rating_watermark(arrivals: DataFrame, out_dir: str, checkpoint: str, lateness_days: int = 30,
+                                  tasks: int | None = None) -> DataFrame:
     """Daily mean rating per product of reviews that arrive in order of their ``arrival_day``.
 
     A row dated more than ``lateness_days`` before its arrival day is too late and dropped, whatever batch it comes
     in.  A day closes, and is written once, when the watermark passes it, and at the latest with
     :func:`end_of_arrivals`; as rows come in order of arrival, none that counts comes after that.
+    Open days are dealt over ``tasks`` tasks, or the session's number; a later run keeps that of the first.
     Returns the days closed so far.
     """
     spark = arrivals.sparkSession
@@ -104,9 +106,14 @@ def stream_daily_rating_watermark(arrivals: DataFrame, out_dir: str, checkpoint:
     daily = (timed.groupBy("product", F.window("event_time", "1 day").alias("day"))
              .agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating"))
              .select("product", F.to_date(F.col("day.start")).alias("review_date"), "review_count", "avg_rating"))
-    query = (daily.writeStream.format("parquet").outputMode("append")
-             .option("path", out_dir).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:  # a stream takes over the session's settings when it starts
+        spark.conf.set("spark.sql.shuffle.partitions", str(tasks or usual))
+        query = (daily.writeStream.format("parquet").outputMode("append")
+                 .option("path", out_dir).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
     query.awaitTermination()
     # Not sooner: in the stream this filter would move below the watermark and hide the end of arrivals from it.
     return spark.read.schema(daily.schema).parquet(out_dir).where(F.col("product").isNotNull())
